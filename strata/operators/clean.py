@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, NumericType, ShortType
 
@@ -114,3 +114,28 @@ def impute(df: DataFrame, column: str, strategy: str = "mean") -> DataFrame:
     if strategy == "median":
         return impute_median(df, column)
     raise ValueError(f"unknown imputation strategy {strategy!r}")
+
+
+def split_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into one representative per group of equal rows and the extra copies.
+
+    Returns ``(firsts, repeats)``: ``firsts`` has one row per distinct row, ``repeats``
+    one row per copy beyond the first. Copies are first counted per input task, so a
+    group of copies holding a third of the table is spread over as many buckets as
+    there are input tasks; the bucket that keeps the representative is chosen among
+    those few rows per group, and each bucket re-emits at most its own task's copies.
+    """
+    cols = df.columns
+    counted = df.groupBy(*cols, F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    first_part = F.min("_part").over(Window.partitionBy(*cols))
+    buckets = counted.withColumn("_first_part", first_part)
+    keeps_first = F.col("_part") == F.col("_first_part")
+    firsts = buckets.filter(keeps_first).select(*cols)
+    extra = F.col("_n") - F.when(keeps_first, 1).otherwise(0)
+    repeats = (
+        buckets.withColumn("_extra", extra)
+        .filter(F.col("_extra") > 0)
+        .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_extra").cast("int"))).alias("_copy"))
+        .drop("_copy")
+    )
+    return firsts, repeats

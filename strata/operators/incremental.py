@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from strata.sources.workspace import path_exists
+
 EPOCH = dt.date(1970, 1, 1)
 
 STATE_SCHEMA = "job string, run_id bigint, mark date, committed_at timestamp"
@@ -66,12 +68,9 @@ class MarkStore:
         self.path = path
 
     def _history(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(STATE_SCHEMA).parquet(self.path)
-        except Exception as exc:  # a missing table means "no state yet"
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        if not path_exists(self.spark, self.path):
+            return None
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self.path)
 
     def latest(self, job: str):
         """The newest state row of ``job`` (one row, read through a top-1 aggregate) or None."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sources.files import csv_sink, parquet_sink
+from strata.sources.files import CSV_OPTIONS, csv_sink, parquet_sink
 
 
 def write_csv_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -14,7 +14,7 @@ def write_csv_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
 
 
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(header="true", escape='"').schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def write_parquet_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

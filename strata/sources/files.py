@@ -30,7 +30,21 @@ from pyspark.sql.types import (
     StructType,
 )
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# The CSV writer trims text by default; stored values must round-trip unchanged.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _as_struct(schema: StructType | str | None) -> StructType | None:
@@ -214,7 +228,7 @@ def parquet_merge_scan(spark: SparkSession, path: str) -> DataFrame:
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Replace ``path`` with a headed CSV dataset (a folder of part files)."""
-    df.write.mode("overwrite").options(header="true", escape='"', emptyValue="").csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def parquet_sink(df: DataFrame, path: str) -> None:
