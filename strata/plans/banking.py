@@ -110,3 +110,46 @@ def banking_account_daily_totals(spark: SparkSession, tables_dir: str) -> DataFr
 
 def banking_amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return amount_stats(_txns(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+# Transactions with NaN as missing, exact repeats dropped, amount filled and flagged.
+_FLAGGED = """
+WITH t AS (
+  SELECT DISTINCT transaction_id, account_id, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+         transaction_type, transaction_date
+  FROM bank_txns),
+f AS (
+  SELECT transaction_id, account_id, COALESCE(amount, 0) AS amount, transaction_type, transaction_date,
+         COALESCE(amount, 0) > 800 AS is_fraud
+  FROM t)
+"""
+
+FLAGGED_TRANSACTIONS_SQL = _FLAGGED + "SELECT * FROM f"
+
+ACCOUNT_TOTALS_SQL = _FLAGGED + "SELECT account_id, SUM(amount) AS amount FROM f GROUP BY account_id ORDER BY account_id"
+
+DAILY_FLAG_COUNTS_SQL = _FLAGGED + """
+SELECT transaction_date, COUNT(*) AS transactions, COUNT(*) FILTER (WHERE is_fraud) AS flagged,
+       COALESCE(SUM(amount) FILTER (WHERE is_fraud), 0) AS flagged_amount
+FROM f GROUP BY transaction_date
+"""
+
+ACCOUNT_TYPE_TOTALS_SQL = _FLAGGED + """
+SELECT account_id, lower(trim(transaction_type)) AS transaction_type, COUNT(*) AS transactions,
+       SUM(amount) AS amount
+FROM f GROUP BY 1, 2
+"""
+
+ACCOUNT_DAILY_TOTALS_SQL = _FLAGGED + """
+SELECT account_id, transaction_date, COUNT(*) AS transactions, SUM(amount) AS amount,
+       MAX(amount) AS max_amount, COUNT(*) FILTER (WHERE is_fraud) AS flagged
+FROM f GROUP BY 1, 2
+"""
+
+AMOUNT_STATS_SQL = """
+SELECT COUNT(*) AS row_total, COUNT(a) AS present, AVG(a) AS mean_amount, MEDIAN(a) AS median_amount,
+       MIN(a) AS min_amount, MAX(a) AS max_amount
+FROM (SELECT CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM bank_txns)
+"""

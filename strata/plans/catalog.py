@@ -117,3 +117,13 @@ def catalog_current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = new_run_dir(spark, "catalog-current")
     run_catalog_current(spark, snapshots.filter(F.col("snapshot_day") < F.lit(MERGE_SPLIT_DAY).cast("date")), table, 1)
     return run_catalog_current(spark, snapshots, table, 2)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+CURRENT_PRODUCTS_SQL = """
+SELECT product_id, name, category, price, COALESCE(NULLIF(brand, ''), 'Unknown') AS brand,
+       COALESCE(discount, 0) AS discount, snapshot_day
+FROM product_snapshots
+QUALIFY ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY snapshot_day DESC) = 1
+"""

@@ -69,3 +69,34 @@ def logistics_median_delivery(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def logistics_approx_median_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return median_delivery(_shipments(spark, tables_dir), approximate=True)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+_TIMES = """
+WITH s AS (
+  SELECT shipment_id, origin, destination, status,
+         CASE WHEN isnan(delivery_time) THEN NULL ELSE delivery_time END AS t
+  FROM shipments)
+"""
+
+DELIVERY_BY_DESTINATION_SQL = _TIMES + """
+SELECT destination, AVG(COALESCE(t, 0)) AS delivery_time FROM s WHERE destination IS NOT NULL
+GROUP BY destination ORDER BY destination
+"""
+
+ROUTE_DELIVERY_SQL = _TIMES + """
+SELECT origin, destination, COUNT(*) AS shipments,
+       COUNT(*) FILTER (WHERE lower(trim(status)) = 'delivered') AS delivered, AVG(t) AS avg_time
+FROM s WHERE destination IS NOT NULL GROUP BY 1, 2
+"""
+
+STATUS_COUNTS_SQL = _TIMES + """
+SELECT lower(trim(status)) AS status, COUNT(*) AS shipments, COUNT(*) FILTER (WHERE t IS NULL) AS missing_time
+FROM s GROUP BY 1
+"""
+
+MEDIAN_DELIVERY_SQL = _TIMES + """
+SELECT destination, MEDIAN(t) AS median_time, COUNT(t) AS present
+FROM s WHERE destination IS NOT NULL AND t IS NOT NULL GROUP BY destination
+"""

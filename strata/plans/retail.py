@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import without_nan
+from strata.functions import is_missing, without_nan
 from strata.operators.clean import dedup_rows, fill_constants, split_repeats
 from strata.operators.metrics import group_count, group_sum, top_n
 from strata.operators.transform import derive_product, filter_positive
@@ -60,11 +60,11 @@ def top_customers(clean: DataFrame, n: int = 20) -> DataFrame:
 def rejected_orders(orders: DataFrame) -> DataFrame:
     """Every row the cleaning removes, with ``reason``: 'duplicate' for copies beyond the
     first, then 'missing_price' or 'non_positive_price' for the remaining rows."""
-    firsts, repeats = split_repeats(without_nan(orders))
+    firsts, repeats = split_repeats(orders)
     dup = repeats.withColumn("reason", F.lit("duplicate"))
     price = F.col("price")
     bad = firsts.withColumn(
-        "reason", F.when(price.isNull(), "missing_price").when(price <= 0, "non_positive_price")
+        "reason", F.when(is_missing(price), "missing_price").when(price <= 0, "non_positive_price")
     ).filter(F.col("reason").isNotNull())
     return dup.unionByName(bad)
 
@@ -106,3 +106,52 @@ def retail_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retail_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_customers(clean_orders(_orders(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+# Orders with NaN as missing, exact repeats dropped, filled and price-filtered.
+_CLEAN_ORDERS = """
+WITH o AS (
+  SELECT DISTINCT order_id, customer_id, product, category,
+         CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+         CASE WHEN isnan(quantity) THEN NULL ELSE quantity END AS quantity, order_date
+  FROM shop_orders),
+c AS (
+  SELECT order_id, customer_id, product, category, COALESCE(price, 0) AS price,
+         COALESCE(quantity, 1) AS quantity, order_date
+  FROM o WHERE COALESCE(price, 0) > 0)
+"""
+
+REVENUE_BY_CATEGORY_SQL = _CLEAN_ORDERS + """
+SELECT category, SUM(price * quantity) AS total FROM c WHERE category IS NOT NULL
+GROUP BY category ORDER BY category
+"""
+
+DAILY_ORDER_COUNTS_SQL = _CLEAN_ORDERS + """
+SELECT order_date, COUNT(order_id) AS order_count FROM c GROUP BY order_date ORDER BY order_date
+"""
+
+DAILY_REVENUE_SQL = _CLEAN_ORDERS + """
+SELECT order_date, category, COUNT(*) AS orders, SUM(price * quantity) AS revenue
+FROM c WHERE category IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_CUSTOMERS_SQL = _CLEAN_ORDERS + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS rank_no,
+       customer_id, revenue, orders
+FROM (SELECT customer_id, SUM(price * quantity) AS revenue, COUNT(*) AS orders FROM c GROUP BY customer_id)
+QUALIFY rank_no <= 20
+"""
+
+REJECTED_ORDERS_SQL = """
+WITH g AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id, customer_id, product, category, price,
+                                            quantity, order_date) AS rn
+  FROM shop_orders)
+SELECT order_id, customer_id, product, category, price, quantity, order_date,
+       CASE WHEN rn > 1 THEN 'duplicate'
+            WHEN price IS NULL OR isnan(price) THEN 'missing_price'
+            ELSE 'non_positive_price' END AS reason
+FROM g WHERE rn > 1 OR price IS NULL OR isnan(price) OR price <= 0
+"""

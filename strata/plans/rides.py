@@ -151,3 +151,50 @@ def ride_fare_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ride_city_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_preview(read_table(spark, tables_dir, "rides"), PREVIEW_CITY)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+CITY_REVENUE_SQL = """
+SELECT r.city, SUM(r.fare) AS total_revenue
+FROM rides r JOIN drivers d ON r.driver_id = d.driver_id
+WHERE r.city = 'Velmora' GROUP BY r.city
+"""
+
+REVENUE_ALL_CITIES_SQL = """
+SELECT r.city, COUNT(*) AS rides, SUM(r.fare) AS total_revenue
+FROM rides r JOIN drivers d ON r.driver_id = d.driver_id GROUP BY r.city
+"""
+
+UNMATCHED_DRIVER_RIDES_SQL = """
+SELECT ride_id, driver_id, city, fare, ride_date,
+       CASE WHEN driver_id IS NULL THEN 'null_driver' ELSE 'unknown_driver' END AS reason
+FROM rides WHERE driver_id IS NULL OR driver_id NOT IN (SELECT driver_id FROM drivers)
+"""
+
+DRIVER_LEADERBOARD_SQL = """
+WITH p AS (
+  SELECT driver_id, COUNT(*) AS rides, SUM(fare) AS revenue FROM rides
+  WHERE driver_id IN (SELECT driver_id FROM drivers) GROUP BY driver_id),
+n AS (SELECT driver_id, MIN(driver_name) AS driver_name FROM drivers GROUP BY driver_id)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, p.driver_id) AS INTEGER) AS rank_no,
+       p.driver_id, n.driver_name, p.rides, p.revenue
+FROM p JOIN n ON p.driver_id = n.driver_id
+QUALIFY rank_no <= 20
+"""
+
+VEHICLE_TYPE_REVENUE_SQL = """
+SELECT d.vehicle_type, COUNT(*) AS rides, SUM(r.fare) AS revenue, AVG(r.fare) AS avg_fare
+FROM rides r JOIN drivers d ON r.driver_id = d.driver_id GROUP BY d.vehicle_type
+"""
+
+FARE_STATS_SQL = """
+SELECT COUNT(*) AS rides, COUNT(fare) AS priced, AVG(fare) AS mean_fare, MEDIAN(fare) AS median_fare,
+       MIN(fare) AS min_fare, MAX(fare) AS max_fare
+FROM rides
+"""
+
+CITY_PREVIEW_SQL = """
+SELECT ride_id, driver_id, city, fare, ride_date FROM rides WHERE city = 'Velmora'
+ORDER BY ride_date, ride_id LIMIT 20
+"""

@@ -255,3 +255,69 @@ def unmatched_fields(readings: DataFrame, fields: DataFrame) -> DataFrame:
 
 def sensor_unmatched_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_fields(_readings(spark, tables_dir), _fields(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+def _clean_sql(after: str) -> str:
+    """Readings after the mark, NaN as missing, measures zero-filled, positive temperature only."""
+    return f"""
+WITH r AS (
+  SELECT sensor_id, field_id,
+         COALESCE(CASE WHEN isnan(temperature) THEN NULL ELSE temperature END, 0) AS temperature,
+         COALESCE(CASE WHEN isnan(moisture) THEN NULL ELSE moisture END, 0) AS moisture,
+         COALESCE(CASE WHEN isnan(humidity) THEN NULL ELSE humidity END, 0) AS humidity,
+         reading_ts
+  FROM sensor_readings WHERE CAST(reading_ts AS DATE) > DATE '{after}'),
+s AS (SELECT * FROM r WHERE temperature > 0)
+"""
+
+
+def _alerts_sql(after: str, high: float = 35, low: float = 40) -> str:
+    return _clean_sql(after) + f""",
+a AS (
+  SELECT s.*, f.farm_name, f.region,
+         CASE WHEN s.temperature > {high} THEN 'High Temp' WHEN s.moisture < {low} THEN 'Low Moisture'
+              ELSE 'Normal' END AS alert
+  FROM s LEFT JOIN field_sites f ON s.field_id = f.field_id)
+"""
+
+
+SILVER_READINGS_SQL = _clean_sql("2024-03-20") + "SELECT * FROM s"
+ALERTS_SQL = _alerts_sql("2024-03-20") + "SELECT * FROM a"
+_SUMMARY = """
+SELECT field_id, AVG(temperature) AS avg_temperature, AVG(moisture) AS avg_moisture,
+       AVG(humidity) AS avg_humidity, COUNT(*) FILTER (WHERE alert <> 'Normal') AS alert_events
+FROM a GROUP BY field_id
+"""
+FIELD_SUMMARY_SQL = _alerts_sql("2024-03-20") + _SUMMARY
+ALL_READINGS_FIELD_SUMMARY_SQL = _alerts_sql("1970-01-01") + _SUMMARY
+WATERMARK_AFTER_RUN_SQL = _alerts_sql("2024-03-20") + """
+SELECT DATE '2024-03-20' AS previous_mark, COUNT(*) AS enriched_rows,
+       COALESCE(MAX(CAST(reading_ts AS DATE)), DATE '2024-03-20') AS new_mark
+FROM a
+"""
+REGION_ALERTS_SQL = _alerts_sql("2023-12-31") + """
+SELECT region, COUNT(*) AS readings, COUNT(*) FILTER (WHERE alert = 'High Temp') AS high_temp,
+       COUNT(*) FILTER (WHERE alert = 'Low Moisture') AS low_moisture
+FROM a GROUP BY region
+"""
+SILVER_FIELD_LOOKUP_SQL = _clean_sql("2023-12-31") + "SELECT * FROM s WHERE field_id = 'F00007'"
+DAILY_FIELD_MEANS_SQL = _clean_sql("1970-01-01") + """
+SELECT field_id, CAST(reading_ts AS DATE) AS reading_day, COUNT(*) AS readings,
+       AVG(temperature) AS avg_temperature, AVG(moisture) AS avg_moisture
+FROM s GROUP BY 1, 2
+"""
+CUSTOM_THRESHOLD_ALERT_COUNTS_SQL = _clean_sql("1970-01-01") + """
+SELECT field_id, CASE WHEN temperature > 30 THEN 'High Temp' WHEN moisture < 15 THEN 'Low Moisture'
+                      ELSE 'Normal' END AS alert, COUNT(*) AS readings
+FROM s GROUP BY 1, 2
+"""
+UNMATCHED_FIELDS_SQL = """
+SELECT field_id, COUNT(*) AS readings, COUNT(DISTINCT sensor_id) AS sensors,
+       MIN(reading_ts) AS first_seen, MAX(reading_ts) AS last_seen
+FROM sensor_readings
+WHERE field_id IS NOT NULL AND field_id NOT IN (SELECT field_id FROM field_sites)
+GROUP BY field_id
+"""

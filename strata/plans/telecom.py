@@ -244,3 +244,70 @@ def telecom_daily_call_volume(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def telecom_repeated_records_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_records_audit(_calls(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+
+def _caller_summary_sql(after: str) -> str:
+    return f"""
+SELECT caller, CAST(COALESCE(SUM(duration), 0) AS BIGINT) AS total_duration, COUNT(call_id) AS call_count
+FROM call_records WHERE call_date > DATE '{after}' GROUP BY caller
+"""
+
+
+INCREMENTAL_CALLER_SUMMARY_SQL = _caller_summary_sql("2024-03-15")
+FULL_RELOAD_CALLER_SUMMARY_SQL = _caller_summary_sql("1970-01-01")
+LOOKBACK_CALLER_SUMMARY_SQL = _caller_summary_sql("2024-03-26")
+
+WATERMARK_AFTER_RUN_SQL = """
+SELECT DATE '2024-03-15' AS previous_mark, COUNT(*) AS slice_rows,
+       COALESCE(MAX(call_date), DATE '2024-03-15') AS new_mark
+FROM call_records WHERE call_date > DATE '2024-03-15'
+"""
+
+# A literal day-by-day replay: each run slices everything delivered so far after the mark.
+DAILY_FILE_REPLAY_SQL = """
+WITH RECURSIVE days AS (
+  SELECT file_date, ROW_NUMBER() OVER (ORDER BY file_date) AS k
+  FROM (SELECT DISTINCT file_date FROM call_records)),
+runs(k, file_date, mark_before, mark_after) AS (
+  SELECT 0, CAST(NULL AS DATE), DATE '1970-01-01', DATE '1970-01-01'
+  UNION ALL
+  SELECT d.k, d.file_date, r.mark_after,
+         COALESCE((SELECT MAX(c.call_date) FROM call_records c
+                   WHERE c.file_date <= d.file_date AND c.call_date > r.mark_after), r.mark_after)
+  FROM runs r JOIN days d ON d.k = r.k + 1)
+SELECT r.file_date,
+       (SELECT COUNT(*) FROM call_records c WHERE c.file_date <= r.file_date AND c.call_date > r.mark_before)
+         AS slice_rows,
+       (SELECT CAST(COALESCE(SUM(c.duration), 0) AS BIGINT) FROM call_records c
+         WHERE c.file_date <= r.file_date AND c.call_date > r.mark_before) AS slice_duration,
+       (SELECT COUNT(*) FROM call_records c WHERE c.file_date = r.file_date AND c.call_date <= r.mark_before)
+         AS late_rows,
+       r.mark_after
+FROM runs r WHERE r.k > 0 ORDER BY r.file_date
+"""
+
+PENDING_SLICE_PROFILE_SQL = """
+SELECT COUNT(*) AS pending_rows, 7 AS column_count, MIN(call_date) AS earliest, MAX(call_date) AS latest
+FROM call_records WHERE call_date > DATE '2024-03-15'
+"""
+
+DAILY_CALL_VOLUME_SQL = """
+SELECT call_date, COUNT(*) AS calls, CAST(COALESCE(SUM(duration), 0) AS BIGINT) AS total_duration,
+       AVG(duration) AS avg_duration
+FROM call_records WHERE call_date IS NOT NULL GROUP BY call_date
+"""
+
+REPEATED_RECORDS_AUDIT_SQL = """
+SELECT file_name, SUM(n) AS row_total, SUM(n - 1) AS repeated, COUNT(*) AS distinct_rows
+FROM (SELECT file_name, COUNT(*) AS n FROM call_records
+      GROUP BY call_id, caller, callee, duration, call_date, file_date, file_name)
+GROUP BY file_name
+"""
+
+ALL_CALLS_CALLER_SUMMARY_SQL = """
+SELECT caller, CAST(COALESCE(SUM(duration), 0) AS BIGINT) AS total_duration, COUNT(*) AS call_count
+FROM call_records GROUP BY caller
+"""
