@@ -120,14 +120,18 @@ def read_summary(spark: SparkSession, work_dir: str) -> DataFrame:
 def load_call_files(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame, dt.date | None]:
     """Tolerant load of daily call files: good rows, the per-file audit, and the earliest
     call date seen in skipped files (None when no file was skipped). Fails if all are bad."""
-    rows, audit = csv_tolerant_scan(spark, paths, CALL_FILE_SCHEMA)
-    require_some_loaded(audit)
-    raw = spark.read.options(header="true").schema(CALL_FILE_SCHEMA).csv(paths).withColumn(
-        "file_name", F.col("_metadata.file_name")
-    )
-    skipped = audit.filter(F.col("status") == "skipped").select("file_name")
-    floor = raw.join(skipped, "file_name", "left_semi").agg(F.min("call_date")).first()[0]
-    return rows, audit, floor
+    rows, audit = csv_tolerant_scan(spark, paths, CALL_FILE_SCHEMA, track_min="call_date")
+    audit = audit.cache()
+    try:
+        require_some_loaded(audit)
+        floor = audit.filter(F.col("status") == "skipped").agg(F.min("min_call_date")).first()[0]
+        report = spark.createDataFrame(
+            [tuple(r) for r in audit.select("file_name", "rows_loaded", "status").collect()],
+            "file_name string, rows_loaded bigint, status string",
+        )
+    finally:
+        audit.unpersist()
+    return rows, report, floor
 
 
 def replay_daily_deliveries(calls: DataFrame, start: dt.date = EPOCH) -> DataFrame:
@@ -148,7 +152,8 @@ def replay_daily_deliveries(calls: DataFrame, start: dt.date = EPOCH) -> DataFra
     ).withColumn(
         "mark_before", F.coalesce(F.lag("mark_after").over(Window.orderBy("file_date")), F.lit(start))
     )
-    joined = calls.join(F.broadcast(marks), "file_date")
+    # One row per delivery day: adaptive execution broadcasts it once its real size is known.
+    joined = calls.join(marks, "file_date")
     in_slice = F.col("call_date") > F.col("mark_before")
     return joined.groupBy("file_date").agg(
         F.count_if(in_slice).alias("slice_rows"),

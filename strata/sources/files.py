@@ -169,7 +169,7 @@ def csv_series_scan(
 
 
 def csv_tolerant_scan(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType | str
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType | str, track_min: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Read CSV files, skipping every file in which any line fails to parse.
 
@@ -191,16 +191,19 @@ def csv_tolerant_scan(
     # CSV scans parse only referenced columns, so every data column is counted: that makes
     # Spark convert each field and flag the line when one fails.
     parsed_fields = F.least(*[F.count(c) for c in data_cols])
+    extra = [F.min(track_min).alias(f"min_{track_min}")] if track_min else []
     per_file = raw.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col(bad).isNotNull()).alias("bad_lines"),
         parsed_fields.alias("parsed_fields"),
+        *extra,
     )
     good = (F.col("bad_lines") == 0) & (F.col("parsed_fields") >= 0)
     audit = per_file.select(
         "file_name",
         F.when(good, F.col("lines")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.when(good, F.lit("loaded")).otherwise(F.lit("skipped")).alias("status"),
+        *[F.col(f"min_{track_min}") for _ in extra],
     )
     good_files = audit.filter(F.col("status") == "loaded").select("file_name")
     rows = raw.join(good_files, "file_name", "left_semi").select(*data_cols, "file_name")
