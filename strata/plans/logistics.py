@@ -45,14 +45,18 @@ def median_delivery(shipments: DataFrame, approximate: bool = False) -> DataFram
     return group_median(df, ["destination"], "delivery_time", "median_time", "present", approximate=approximate)
 
 
+def run_logistics_report(spark: SparkSession, shipments: DataFrame, out_dir: str, fill: float = 0.0) -> DataFrame:
+    """Write the mean delivery time per destination as CSV under ``out_dir``; return it as stored."""
+    return write_csv_report(spark, delivery_by_destination(shipments, fill), f"{out_dir}/delivery_by_destination")
+
+
 def _shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shipments")
 
 
 def logistics_delivery_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "logistics")
-    report = delivery_by_destination(_shipments(spark, tables_dir))
-    return write_csv_report(spark, report, f"{out}/delivery_by_destination").orderBy("destination")
+    return run_logistics_report(spark, _shipments(spark, tables_dir), out).orderBy("destination")
 
 
 def logistics_route_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
