@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, NumericType, ShortType
 
+from strata.operators.quantiles import exact_median
+
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 
 
@@ -98,12 +100,14 @@ def impute_mean_typed(df: DataFrame, column: str) -> DataFrame:
 def impute_median(df: DataFrame, column: str, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Fill nulls with the median of present values.
 
-    Exact by default (the middle pair of an even count is averaged). With
-    ``approximate=True`` a percentile sketch of bounded size is used instead, whose rank
-    error is at most ``1/accuracy``.
+    Exact by default (the middle pair of an even count is averaged), spread over value
+    ranges by ``exact_median``. With ``approximate=True`` a percentile sketch of bounded
+    size is used instead, whose rank error is at most ``1/accuracy``.
     """
-    stat = F.percentile_approx(column, 0.5, accuracy) if approximate else F.median(column)
-    median = df.agg(stat.cast("double")).scalar()
+    if approximate:
+        median = df.agg(F.percentile_approx(column, 0.5, accuracy).cast("double")).scalar()
+    else:
+        median = exact_median(df, [], column, "m", "n").select("m").scalar()
     return df.withColumn(column, F.coalesce(F.col(column).cast("double"), median))
 
 

@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.quantiles import exact_median
+
 
 def _keys_filtered(df: DataFrame, keys: Sequence[str], drop_null_keys: bool) -> DataFrame:
     if not drop_null_keys:
@@ -72,15 +74,22 @@ def group_count_if(df: DataFrame, keys: Sequence[str], cond: Column, out: str) -
 
 
 def global_stats(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
-    """One row: count of all rows and of present values, mean, exact median, min and max."""
+    """One row: count of all rows and of present values, mean, exact median, min and max.
+
+    The median comes from ``exact_median`` (spread over value ranges) as a scalar subquery
+    of the same input; it is null when no value is present.
+    """
     c = F.col(column)
+    median = exact_median(df, [], column, "m", "n").select("m").scalar()
     return df.agg(
         F.count(F.lit(1)).alias(f"{prefix}rows"),
         F.count(c).alias(f"{prefix}present"),
         F.avg(c).alias(f"{prefix}mean"),
-        F.median(c).cast("double").alias(f"{prefix}median"),
         F.min(c).alias(f"{prefix}min"),
         F.max(c).alias(f"{prefix}max"),
+    ).select(
+        f"{prefix}rows", f"{prefix}present", f"{prefix}mean", median.alias(f"{prefix}median"),
+        f"{prefix}min", f"{prefix}max",
     )
 
 
@@ -95,12 +104,14 @@ def group_median(
 ) -> DataFrame:
     """Median of present values per key, and how many values were used.
 
-    Exact (``median``, the middle pair averaged) keeps a histogram of the group's distinct
-    values, merged across tasks. ``approximate=True`` uses a fixed-size quantile sketch
-    with rank error at most ``1/accuracy``: constant memory per group at any scale.
-    Groups without any present value are left out.
+    Exact by default (the middle pair averaged), computed by ``exact_median`` so that no
+    group's values have to fit into one task. ``approximate=True`` uses a fixed-size
+    quantile sketch with rank error at most ``1/accuracy``: one pass, constant memory per
+    group. Groups without any present value are left out.
     """
-    stat = F.percentile_approx(column, 0.5, accuracy) if approximate else F.median(column)
+    if not approximate:
+        return exact_median(df, keys, column, out, count_out)
+    stat = F.percentile_approx(column, 0.5, accuracy)
     return (
         df.filter(F.col(column).isNotNull())
         .groupBy(*keys)

@@ -143,3 +143,34 @@ def test_top_n_is_total_and_numbered(spark):
 def test_label_normalisation(spark):
     df = spark.createDataFrame([(" Debit",), ("DEBIT  ",), ("\tcredit",)], "t string")
     assert [r[0] for r in df.select(normalized_label("t")).collect()] == ["debit", "debit", "credit"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(-5, 40).map(float))), max_size=60))
+def test_exact_median_matches_statistics(spark, rows):
+    import statistics
+
+    from strata.operators.quantiles import exact_median
+
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.median, r.present) for r in exact_median(df, ["g"], "x", buckets=4).collect()}
+    groups = collections.defaultdict(list)
+    for g, x in rows:
+        if x is not None:
+            groups[g].append(x)
+    assert got == {g: (statistics.median(v), len(v)) for g, v in groups.items()}
+    whole = [x for _, x in rows if x is not None]
+    overall = exact_median(df, [], "x", buckets=4).collect()
+    assert [(r.median, r.present) for r in overall] == ([(statistics.median(whole), len(whole))] if whole else [])
+
+
+def test_exact_median_hot_group_is_split(spark):
+    import statistics
+
+    from strata.operators.quantiles import exact_median
+
+    rows = [("hot", float(i % 997) + i / 1e6) for i in range(20000)] + [("cold", 1.0), ("cold", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(8)
+    got = {r.g: r.median for r in exact_median(df, ["g"], "x", buckets=32).collect()}
+    assert got["cold"] == 2.5
+    assert got["hot"] == pytest.approx(statistics.median([x for g, x in rows if g == "hot"]))
