@@ -79,24 +79,17 @@ def csv_scan(
 def csv_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per file: ``file_path`` and its ``header`` as an array of names.
 
-    Found with one distributed pass: each task keeps the first line it sees of every file
-    whose first block it reads. No file is opened on the driver.
+    Found with one distributed scan and a partial aggregate: a file's first block is read
+    by one task, in file order, so the header is the line with the smallest row id among
+    the lines of that block. No file is opened on the driver.
     """
-    lines = spark.read.text(list(paths) if not isinstance(paths, str) else paths).select(
+    lines = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
+    first_block = lines.filter(F.col("_metadata.file_block_start") == 0).select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_id"),
         F.col("value"),
     )
-
-    def first_lines(batches):
-        seen: set[str] = set()
-        for pdf in batches:
-            heads = pdf[pdf["block_start"] == 0].drop_duplicates("file_path", keep="first")
-            heads = heads[~heads["file_path"].isin(seen)]
-            seen.update(heads["file_path"])
-            yield heads[["file_path", "value"]]
-
-    heads = lines.mapInPandas(first_lines, "file_path string, value string")
+    heads = first_block.groupBy("file_path").agg(F.min_by("value", "row_id").alias("value"))
     return heads.select(
         "file_path", F.split(F.regexp_replace("value", "^\ufeff|\r$", ""), ",").alias("header")
     )
