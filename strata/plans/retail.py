@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import is_missing, without_nan
+from strata.functions import is_missing, normalized_label, without_nan
 from strata.operators.clean import dedup_rows, fill_constants, split_repeats
 from strata.operators.metrics import group_count, group_sum, top_n
 from strata.operators.transform import derive_product, filter_positive
@@ -42,6 +42,16 @@ def daily_order_counts(clean: DataFrame) -> DataFrame:
     return group_count(clean, ["order_date"], "order_id", "order_count", drop_null_keys=True).orderBy("order_date")
 
 
+def revenue_by_normalized_category(clean: DataFrame) -> DataFrame:
+    """Revenue and orders per category label trimmed and lower-cased, so spelling variants
+    of one category add up."""
+    return (
+        clean.filter(F.col("category").isNotNull())
+        .groupBy(normalized_label("category").alias("category"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"))
+    )
+
+
 def daily_revenue(clean: DataFrame) -> DataFrame:
     return (
         clean.filter(F.col("category").isNotNull())
@@ -100,6 +110,10 @@ def retail_rejected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_csv_report(spark, rejected_orders(_orders(spark, tables_dir)), f"{out}/rejected")
 
 
+def retail_revenue_by_normalized_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_by_normalized_category(clean_orders(_orders(spark, tables_dir)))
+
+
 def retail_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_revenue(clean_orders(_orders(spark, tables_dir)))
 
@@ -155,3 +169,8 @@ SELECT order_id, customer_id, product, category, price, quantity, order_date,
             ELSE 'non_positive_price' END AS reason
 FROM g WHERE rn > 1 OR price IS NULL OR isnan(price) OR price <= 0
 """
+
+REVENUE_BY_NORMALIZED_CATEGORY_SQL = _CLEAN_ORDERS + """
+SELECT lower(trim(category)) AS category, COUNT(*) AS orders, SUM(price * quantity) AS revenue
+FROM c WHERE category IS NOT NULL GROUP BY 1
+"""

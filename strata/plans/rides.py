@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions import normalized_label
 from strata.operators.combine import join_dimension, maybe_broadcast
 from strata.operators.metrics import global_stats, top_n
 from strata.sources.files import parquet_sink, partitioned_sink
@@ -67,6 +68,14 @@ def revenue_all_cities(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     return joined.groupBy("city").agg(F.count(F.lit(1)).alias("rides"), F.sum("fare").alias("total_revenue"))
 
 
+def revenue_by_normalized_city(rides: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Revenue per city label trimmed and lower-cased over rides with a known driver."""
+    joined = join_dimension(rides, drivers.select("driver_id"), "driver_id")
+    return joined.groupBy(normalized_label("city").alias("city")).agg(
+        F.count(F.lit(1)).alias("rides"), F.sum("fare").alias("total_revenue")
+    )
+
+
 def unmatched_driver_rides(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     """Rides whose driver is null ('null_driver') or absent from the dimension ('unknown_driver')."""
     known = maybe_broadcast(drivers.select("driver_id").distinct())
@@ -133,6 +142,10 @@ def ride_revenue_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_all_cities(*_inputs(spark, tables_dir))
 
 
+def ride_revenue_by_normalized_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_by_normalized_city(*_inputs(spark, tables_dir))
+
+
 def ride_unmatched_driver_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_driver_rides(*_inputs(spark, tables_dir))
 
@@ -198,3 +211,8 @@ CITY_PREVIEW_SQL = """
 SELECT ride_id, driver_id, city, fare, ride_date FROM rides WHERE city = 'Velmora'
 ORDER BY ride_date, ride_id LIMIT 20
 """
+
+REVENUE_BY_NORMALIZED_CITY_SQL = """
+SELECT lower(trim(r.city)) AS city, COUNT(*) AS rides, SUM(r.fare) AS total_revenue
+FROM rides r JOIN drivers d ON r.driver_id = d.driver_id GROUP BY 1
+"""

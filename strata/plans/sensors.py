@@ -173,6 +173,7 @@ def read_alerts(spark: SparkSession, run: SensorRun) -> DataFrame:
 
 TEST_MARK = dt.date(2024, 3, 20)
 LOOKUP_FIELD = "F00007"
+SPARSE_LOOKUP_FIELD = "F00010"
 CUSTOM_HIGH_TEMP = 30.0
 CUSTOM_LOW_MOISTURE = 15.0
 
@@ -228,6 +229,11 @@ def sensor_silver_field_lookup(spark: SparkSession, tables_dir: str) -> DataFram
     return read_silver(spark, run.paths["silver"], LOOKUP_FIELD)
 
 
+def sensor_silver_field_lookup_f00010(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run(spark, tables_dir, INITIAL_MARK, ("bronze", "silver"))
+    return read_silver(spark, run.paths["silver"], SPARSE_LOOKUP_FIELD)
+
+
 def sensor_daily_field_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = clean_readings(_readings(spark, tables_dir))
     return clean.groupBy("field_id", F.to_date("reading_ts").alias("reading_day")).agg(
@@ -321,3 +327,4 @@ FROM sensor_readings
 WHERE field_id IS NOT NULL AND field_id NOT IN (SELECT field_id FROM field_sites)
 GROUP BY field_id
 """
+SILVER_SPARSE_FIELD_LOOKUP_SQL = _clean_sql("2023-12-31") + "SELECT * FROM s WHERE field_id = 'F00010'"

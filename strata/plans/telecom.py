@@ -220,6 +220,18 @@ def telecom_watermark_after_run(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def telecom_incremental_rerun_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two runs of the incremental job on the same input: the second finds an empty slice
+    and leaves the mark where the first put it."""
+    work = new_run_dir(spark, "telecom")
+    calls = _calls(spark, tables_dir)
+    runs = [run_incremental(spark, calls, work, initial_mark=TEST_MARK) for _ in range(2)]
+    return spark.createDataFrame(
+        [(i + 1, r.previous_mark, r.slice_rows, r.new_mark, r.wrote_output) for i, r in enumerate(runs)],
+        "run_no int, previous_mark date, slice_rows bigint, new_mark date, wrote_output boolean",
+    )
+
+
 def telecom_full_reload_caller_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_dir(spark, "telecom")
     run_incremental(spark, _calls(spark, tables_dir), work, strategy="full_reload", initial_mark=TEST_MARK)
@@ -316,3 +328,12 @@ ALL_CALLS_CALLER_SUMMARY_SQL = """
 SELECT caller, CAST(COALESCE(SUM(duration), 0) AS BIGINT) AS total_duration, COUNT(*) AS call_count
 FROM call_records GROUP BY caller
 """
+
+INCREMENTAL_RERUN_MARKS_SQL = """
+WITH first AS (
+  SELECT COUNT(*) AS n, MAX(call_date) AS m FROM call_records WHERE call_date > DATE '2024-03-15')
+SELECT 1 AS run_no, DATE '2024-03-15' AS previous_mark, n AS slice_rows,
+       COALESCE(m, DATE '2024-03-15') AS new_mark, n > 0 AS wrote_output FROM first
+UNION ALL
+SELECT 2, COALESCE(m, DATE '2024-03-15'), 0, COALESCE(m, DATE '2024-03-15'), false FROM first
+"""
