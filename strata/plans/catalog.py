@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.clean import fill_if_present, latest_by_key
+from strata.operators.combine import maybe_broadcast
 from strata.plans.common import write_csv_report
 from strata.sources.files import csv_headers, csv_series_scan, parquet_sink
 from strata.sources.tables import read_table
@@ -84,10 +85,18 @@ def clean_snapshot_rows(snapshots: DataFrame, brand: str = "Unknown", discount:
 
 
 def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of snapshot rows into the current table by product id: the row
-    with the latest snapshot day wins. One aggregate per merge, combined map-side."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_by_key(rows, ["product_id"], ["snapshot_day"])
+    """Upsert a batch of newer snapshot rows into the current table by product id.
+
+    The batch is reduced to its latest row per product (an aggregate combined map-side);
+    the current table keeps every product the batch does not touch. When the batch's keys
+    are small enough they are broadcast, so the large current table is filtered in place
+    and never shuffled.
+    """
+    latest = latest_by_key(batch, ["product_id"], ["snapshot_day"])
+    if current is None:
+        return latest
+    untouched = current.join(maybe_broadcast(latest.select("product_id")), "product_id", "left_anti")
+    return untouched.unionByName(latest)
 
 
 def run_catalog_current(spark: SparkSession, snapshots: DataFrame, table_dir: str, version: int) -> DataFrame:

@@ -204,3 +204,18 @@ def test_nan_is_missing_everywhere(spark):
     assert flagged == {1: (0.0, False), 2: (900.0, True)}
     stats = banking.amount_stats(df).first()
     assert stats.row_total == 2 and stats.present == 1 and stats.median_amount == 900.0
+
+
+def test_snapshot_merge_is_an_upsert(spark):
+    schema = catalog.CURRENT_SCHEMA
+    def day(d):
+        return D(2024, 1, d)
+
+    rows = [(1, "a", "c", 1.0, "", None, day(1)), (2, "b", "c", 2.0, "N/A", 5.0, day(1)),
+            (1, "a", "c", 1.5, "X", None, day(2)), (3, "z", "c", 3.0, None, None, day(3)),
+            (1, "a", "c", 1.7, "Y", 1.0, day(3))]
+    snaps = spark.createDataFrame(rows, schema)
+    first = catalog.merge_snapshots(None, catalog.clean_snapshot_rows(snaps.filter("snapshot_day <= '2024-01-01'")))
+    merged = catalog.merge_snapshots(first, catalog.clean_snapshot_rows(snaps.filter("snapshot_day > '2024-01-01'")))
+    got = {r.product_id: (r.price, r.brand, r.discount, r.snapshot_day) for r in merged.collect()}
+    assert got == {1: (1.7, "Y", 1.0, day(3)), 2: (2.0, "N/A", 5.0, day(1)), 3: (3.0, "Unknown", 0.0, day(3))}
