@@ -35,9 +35,9 @@ def after_mark(df: DataFrame, column: str, mark: dt.date | str) -> Column:
     day = as_date(mark)
     dtype = df.schema[column].dataType
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        start = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        lit = F.lit(start).cast(dtype)
-        return F.col(column) >= lit
+        # Text cast in Spark: the boundary is midnight in the session time zone, as to_date sees it.
+        start = (day + dt.timedelta(days=1)).isoformat() + " 00:00:00"
+        return F.col(column) >= F.lit(start).cast(dtype)
     if isinstance(dtype, DateType):
         return F.col(column) > F.lit(day)
     raise TypeError(f"column {column!r} is not a date or timestamp")

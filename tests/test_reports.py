@@ -208,6 +208,7 @@ def test_nan_is_missing_everywhere(spark):
 
 def test_snapshot_merge_is_an_upsert(spark):
     schema = catalog.CURRENT_SCHEMA
+
     def day(d):
         return D(2024, 1, d)
 
