@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from strata.functions import without_nan
 from strata.operators.clean import fill_constants
 from strata.operators.combine import enrich_left
-from strata.operators.incremental import MarkStore, as_date, filter_after_mark, write_observed_max
+from strata.operators.incremental import MarkStore, filter_after_mark, write_observed_max
 from strata.operators.transform import classify_rules, filter_positive
 from strata.sources.files import csv_series_scan, parquet_merge_scan, parquet_sink, partitioned_sink
 from strata.sources.tables import read_table

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from strata.operators.incremental import (
     EPOCH,
     MarkStore,
-    as_date,
     filter_after_mark,
     incremental_run,
     lookback_mark,
@@ -30,7 +29,7 @@ from strata.operators.incremental import (
 )
 from strata.operators.metrics import group_metrics
 from strata.operators.profile import profile_date_range
-from strata.plans.common import read_csv_report, write_csv_report
+from strata.plans.common import read_csv_report
 from strata.sources.files import csv_sink, csv_tolerant_scan, require_some_loaded
 from strata.sources.tables import read_table
 from strata.sources.workspace import new_run_dir

@@ -5,7 +5,6 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.operators.clean import dedup_by_key
 from strata.operators.combine import join_dimension, maybe_broadcast

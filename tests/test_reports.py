@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import banking, catalog, healthcare, logistics, retail, rides
 from strata.sources.files import csv_scan
