@@ -174,3 +174,23 @@ def test_exact_median_hot_group_is_split(spark):
     got = {r.g: r.median for r in exact_median(df, ["g"], "x", buckets=32).collect()}
     assert got["cold"] == 2.5
     assert got["hot"] == pytest.approx(statistics.median([x for g, x in rows if g == "hot"]))
+
+
+def test_empty_inputs(spark, tmp_path):
+    from strata.operators.metrics import global_stats, group_metrics
+    from strata.operators.profile import profile_columns, profile_date_range
+    from strata.operators.quantiles import exact_median
+    from strata.plans import telecom
+
+    empty = spark.createDataFrame([], "k string, x double, d date")
+    assert group_metrics(empty, ["k"], {"n": F.count("x")}).columns == ["k", "n"]
+    assert exact_median(empty, ["k"], "x").count() == 0
+    stats = global_stats(empty, "x").first()
+    assert (stats.rows, stats.present, stats.mean, stats.median) == (0, 0, None, None)
+    prof = profile_columns(empty).collect()
+    assert [(r.column_name, r.null_count, r.row_count) for r in prof] == [("k", 0, 0), ("x", 0, 0), ("d", 0, 0)]
+    rng = profile_date_range(empty, "d").first()
+    assert (rng.rows, rng.earliest, rng.latest) == (0, None, None)
+    calls = spark.createDataFrame([], telecom.CALL_FILE_SCHEMA)
+    report = telecom.run_incremental(spark, calls, str(tmp_path / "w"), initial_mark="2024-01-01")
+    assert not report.wrote_output and report.new_mark == dt.date(2024, 1, 1)
