@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import json as J
@@ -22,6 +22,7 @@ from strata.operators.semistructured import (
     validate_fields,
     validate_record,
 )
+from strata.plans import retail, sensors
 from strata.sources.tables import read_table
 
 LAYERS_DEFAULT_MARK = dt.date(2023, 12, 31)
@@ -122,6 +123,20 @@ def layers_params(replies: DataFrame, current_mark: dt.date = LAYERS_DEFAULT_MAR
     )
 
 
+def latest_params(params: DataFrame, replies: DataFrame) -> DataFrame:
+    """The parameter row of the most recently received reply (ties: higher reply id).
+
+    One partial aggregate; the result has at most one row and feeds a job as scalar
+    subqueries, so the parameters never travel through the driver.
+    """
+    stamped = params.join(replies.select("reply_id", "received_at"), "reply_id")
+    fields = [c for c in params.columns if c != "reply_id"]
+    newest = stamped.agg(
+        F.max_by(F.struct(*fields), F.struct("received_at", "reply_id")).alias("p")
+    )
+    return newest.select("p.*")
+
+
 def status_counts(replies: DataFrame) -> DataFrame:
     return extract_json_outer(replies).groupBy("job", "status").agg(
         F.count(F.lit(1)).alias("replies"),
@@ -183,5 +198,34 @@ def replies_sensor_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame
     return sensor_thresholds(_replies(spark, tables_dir))
 
 
+def sensor_reply_threshold_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert counts per field under the thresholds of the latest sensor-job reply (the
+    defaults when it fails validation or no reply exists)."""
+    replies_df = _replies(spark, tables_dir)
+    chosen = latest_params(sensor_thresholds(replies_df), replies_df)
+    high = F.coalesce(chosen.select("high_temp_threshold").scalar(), F.lit(sensors.HIGH_TEMP))
+    low = F.coalesce(chosen.select("low_moisture_threshold").scalar(), F.lit(sensors.LOW_MOISTURE))
+    readings = sensors.clean_readings(read_table(spark, tables_dir, "sensor_readings").select(*sensors.READING_COLUMNS))
+    labelled = sensors.label_alerts(readings, high, low)
+    return labelled.groupBy("field_id", "alert").agg(F.count(F.lit(1)).alias("readings"))
+
+
+def retail_revenue_with_reply_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category with the fills and price filter of the latest retail-job reply."""
+    replies_df = _replies(spark, tables_dir)
+    chosen = latest_params(field_params(replies_df, "retail", RETAIL_PARAMS), replies_df)
+
+    def pick(name: str, default) -> Column:
+        return F.coalesce(chosen.select(name).scalar(), F.lit(default))
+
+    clean = retail.clean_orders(
+        read_table(spark, tables_dir, "shop_orders"),
+        pick("quantity_missing_fill", 1.0),
+        pick("price_missing_fill", 0.0),
+        pick("filter_non_positive_price", True),
+    )
+    return retail.revenue_by_category(clean)
+
+
 def replies_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_counts(_replies(spark, tables_dir))

@@ -9,7 +9,7 @@ table of every removed row with its reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import is_missing, normalized_label, without_nan
@@ -24,12 +24,25 @@ ORDER_COLUMNS = ["order_id", "customer_id", "product", "category", "price", "qua
 
 
 def clean_orders(
-    orders: DataFrame, quantity_fill: float = 1.0, price_fill: float = 0.0, drop_non_positive: bool = True
+    orders: DataFrame,
+    quantity_fill: float | Column = 1.0,
+    price_fill: float | Column = 0.0,
+    drop_non_positive: bool | Column = True,
 ) -> DataFrame:
-    """Dedup, fill, price filter; adds ``total = price * quantity``."""
+    """Dedup, fill, price filter; adds ``total = price * quantity``.
+
+    Parameters may also be columns (for example scalar subqueries of validated model
+    replies), so the values can come from data without passing through the driver.
+    """
     df = dedup_rows(without_nan(orders))
-    df = fill_constants(df, {"quantity": float(quantity_fill), "price": float(price_fill)})
-    if drop_non_positive:
+
+    def number(v):
+        return v if isinstance(v, Column) else float(v)
+
+    df = fill_constants(df, {"quantity": number(quantity_fill), "price": number(price_fill)})
+    if isinstance(drop_non_positive, Column):
+        df = df.filter(~drop_non_positive | (F.col("price") > 0))
+    elif drop_non_positive:
         df = filter_positive(df, "price")
     return derive_product(df, "price", "quantity", "total")
 
