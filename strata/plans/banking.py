@@ -31,10 +31,12 @@ def flag_transactions(txns: DataFrame, threshold: float = DEFAULT_THRESHOLD, fil
 
 
 def account_totals(flagged: DataFrame) -> DataFrame:
+    """Total filled amount per account (flagged rows included), ascending by account."""
     return group_sum(flagged, ["account_id"], "amount", drop_null_keys=True, empty_sum=0.0).orderBy("account_id")
 
 
 def daily_flag_counts(flagged: DataFrame) -> DataFrame:
+    """Per booking day: transactions, flagged transactions and their amount (0 when none)."""
     fraud = F.col("is_fraud")
     return flagged.groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -44,12 +46,14 @@ def daily_flag_counts(flagged: DataFrame) -> DataFrame:
 
 
 def account_type_totals(flagged: DataFrame) -> DataFrame:
+    """Transactions and amount per account and normalised type ('DEBIT', ' debit' -> 'debit')."""
     return flagged.groupBy("account_id", normalized_label("transaction_type").alias("transaction_type")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("amount")
     )
 
 
 def account_daily_totals(flagged: DataFrame) -> DataFrame:
+    """Per account and day: transactions, amount, largest amount and flagged count, for monitoring."""
     return flagged.groupBy("account_id", "transaction_date").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").alias("amount"),
@@ -59,6 +63,7 @@ def account_daily_totals(flagged: DataFrame) -> DataFrame:
 
 
 def amount_stats(txns: DataFrame) -> DataFrame:
+    """Whole-table amount statistics over all raw rows; NaN counts as missing."""
     s = global_stats(without_nan(txns, ["amount"]), "amount")
     return s.select(
         F.col("rows").alias("row_total"),
@@ -86,29 +91,35 @@ def _txns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def banking_flagged_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated, filled and flagged transactions, written as a CSV report and read back."""
     out = new_run_dir(spark, "banking")
     return write_csv_report(spark, flag_transactions(_txns(spark, tables_dir)), f"{out}/flagged")
 
 
 def banking_account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account totals written as a CSV report, returned in account order."""
     out = new_run_dir(spark, "banking")
     report = account_totals(flag_transactions(_txns(spark, tables_dir)))
     return write_csv_report(spark, report, f"{out}/account_totals").orderBy("account_id")
 
 
 def banking_daily_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily transaction and large-amount flag counts over the flagged transactions."""
     return daily_flag_counts(flag_transactions(_txns(spark, tables_dir)))
 
 
 def banking_account_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per account and normalised transaction type."""
     return account_type_totals(flag_transactions(_txns(spark, tables_dir)))
 
 
 def banking_account_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and day totals and flag counts."""
     return account_daily_totals(flag_transactions(_txns(spark, tables_dir)))
 
 
 def banking_amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, present count, mean, exact median, min and max of raw transaction amounts."""
     return amount_stats(_txns(spark, tables_dir))
 
 
@@ -128,7 +139,9 @@ f AS (
 
 FLAGGED_TRANSACTIONS_SQL = _FLAGGED + "SELECT * FROM f"
 
-ACCOUNT_TOTALS_SQL = _FLAGGED + "SELECT account_id, SUM(amount) AS amount FROM f GROUP BY account_id ORDER BY account_id"
+ACCOUNT_TOTALS_SQL = _FLAGGED + """
+SELECT account_id, SUM(amount) AS amount FROM f GROUP BY account_id ORDER BY account_id
+"""
 
 DAILY_FLAG_COUNTS_SQL = _FLAGGED + """
 SELECT transaction_date, COUNT(*) AS transactions, COUNT(*) FILTER (WHERE is_fraud) AS flagged,

@@ -106,7 +106,9 @@ def run_catalog_current(spark: SparkSession, snapshots: DataFrame, table_dir: st
     failed merge never damages the stored table. Returns the new version as stored.
     """
     prev_path = f"{table_dir}/v={version - 1}"
-    current = spark.read.schema(CURRENT_SCHEMA).parquet(prev_path) if version > 1 and path_exists(spark, prev_path) else None
+    current = None
+    if version > 1 and path_exists(spark, prev_path):
+        current = spark.read.schema(CURRENT_SCHEMA).parquet(prev_path)
     batch = clean_snapshot_rows(snapshots).select(*PRODUCT_COLUMNS, "snapshot_day")
     if current is not None:
         latest = current.agg(F.max("snapshot_day")).first()[0]

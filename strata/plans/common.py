@@ -14,6 +14,7 @@ def write_csv_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
 
 
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a CSV report written by ``write_csv_report`` under its schema."""
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 

@@ -20,11 +20,13 @@ from strata.sources.workspace import new_run_dir
 
 
 def delivery_by_destination(shipments: DataFrame, fill: float = 0.0) -> DataFrame:
+    """Mean delivery time per destination with missing times counted as ``fill``, ascending."""
     filled = fill_constants(without_nan(shipments, ["delivery_time"]), {"delivery_time": float(fill)})
     return group_mean(filled, ["destination"], ["delivery_time"], drop_null_keys=True).orderBy("destination")
 
 
 def route_delivery(shipments: DataFrame) -> DataFrame:
+    """Per origin and destination: shipments, delivered ones and mean recorded time."""
     df = without_nan(shipments, ["delivery_time"]).filter(F.col("destination").isNotNull())
     return df.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("shipments"),
@@ -34,6 +36,7 @@ def route_delivery(shipments: DataFrame) -> DataFrame:
 
 
 def status_counts(shipments: DataFrame) -> DataFrame:
+    """Shipments and missing delivery times per normalised status."""
     return shipments.groupBy(normalized_label("status").alias("status")).agg(
         F.count(F.lit(1)).alias("shipments"),
         F.count_if(is_missing("delivery_time")).alias("missing_time"),
@@ -41,6 +44,7 @@ def status_counts(shipments: DataFrame) -> DataFrame:
 
 
 def median_delivery(shipments: DataFrame, approximate: bool = False) -> DataFrame:
+    """Exact (or approximate) median of recorded delivery times per destination."""
     df = without_nan(shipments, ["delivery_time"]).filter(F.col("destination").isNotNull())
     return group_median(df, ["destination"], "delivery_time", "median_time", "present", approximate=approximate)
 
@@ -55,23 +59,28 @@ def _shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logistics_delivery_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean delivery time per destination written as a CSV report, ascending."""
     out = new_run_dir(spark, "logistics")
     return run_logistics_report(spark, _shipments(spark, tables_dir), out).orderBy("destination")
 
 
 def logistics_route_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipment and delivery counts and mean recorded time per route."""
     return route_delivery(_shipments(spark, tables_dir))
 
 
 def logistics_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments per normalised status with their missing delivery times."""
     return status_counts(_shipments(spark, tables_dir))
 
 
 def logistics_median_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median recorded delivery time per destination."""
     return median_delivery(_shipments(spark, tables_dir))
 
 
 def logistics_approx_median_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median delivery time per destination, constant memory per group."""
     return median_delivery(_shipments(spark, tables_dir), approximate=True)
 
 

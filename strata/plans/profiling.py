@@ -37,6 +37,7 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def raw_tables_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw table and column: type, missing values and the table's row count."""
     return profile_tables({name: read_table(spark, tables_dir, name) for name in RAW_TABLES if name in RAW_SCHEMAS})
 
 

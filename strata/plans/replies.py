@@ -31,7 +31,8 @@ RIDES_DEFAULT_CITY = "Velmora"
 
 # Healthcare: each field falls back on its own.
 HEALTHCARE_PARAMS = [
-    Param("age_missing_strategy", "mean", lambda v: F.when(J.as_string(v).isin("mean", "median"), J.as_string(v)), "string"),
+    Param("age_missing_strategy", "mean", lambda v: F.when(J.as_string(v).isin("mean", "median"), J.as_string(v)),
+          "string"),
     Param("billing_missing_fill", 0.0, J.as_number, "double"),
 ]
 RETAIL_PARAMS = [
@@ -114,6 +115,7 @@ def sensor_thresholds(replies: DataFrame) -> DataFrame:
 
 
 def layers_params(replies: DataFrame, current_mark: dt.date = LAYERS_DEFAULT_MARK) -> DataFrame:
+    """Per reply: the validated last-run date of the layered healthcare job and whether it fell back."""
     df = outer_objects(replies, "healthcare_layers")
     parsed = F.when(F.col("status") == "ok", J.as_date(J.field(F.col("obj"), "last_run_date")))
     return df.select(
@@ -138,6 +140,7 @@ def latest_params(params: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def status_counts(replies: DataFrame) -> DataFrame:
+    """Replies per job and extraction status with their first and last arrival."""
     return extract_json_outer(replies).groupBy("job", "status").agg(
         F.count(F.lit(1)).alias("replies"),
         F.min("received_at").alias("first_received"),
@@ -153,48 +156,60 @@ def _replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replies_extract_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract_json_outer(_replies(spark, tables_dir)).select("reply_id", "job", "status", "object_text", "key_count")
+    """Every reply with its outer-brace extraction status, object text and key count."""
+    extracted = extract_json_outer(_replies(spark, tables_dir))
+    return extracted.select("reply_id", "job", "status", "object_text", "key_count")
 
 
 def replies_extract_fenced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reply with its fenced-block extraction status, candidate text and value kind."""
     return extract_json_fenced(_replies(spark, tables_dir)).select(
         "reply_id", "job", "status", "candidate_text", "value_type"
     )
 
 
 def replies_healthcare_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated healthcare cleaning parameters per reply, each falling back alone."""
     return field_params(_replies(spark, tables_dir), "healthcare", HEALTHCARE_PARAMS)
 
 
 def replies_layers_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated last-run dates per reply of the layered healthcare job."""
     return layers_params(_replies(spark, tables_dir))
 
 
 def replies_retail_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated retail fill and filter parameters per reply, each falling back alone."""
     return field_params(_replies(spark, tables_dir), "retail", RETAIL_PARAMS)
 
 
 def replies_banking_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated banking threshold and fill per reply, each falling back alone."""
     return field_params(_replies(spark, tables_dir), "banking", BANKING_PARAMS)
 
 
 def replies_telecom_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated incremental-load parameters per reply, reset together when the number fails."""
     return record_params(_replies(spark, tables_dir), "telecom", _telecom_params(TELECOM_CURRENT_MARK))
 
 
 def replies_catalog_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated catalogue defaults per reply, reset together when the discount fails."""
     return record_params(_replies(spark, tables_dir), "catalog", CATALOG_PARAMS)
 
 
 def replies_rides_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated ride job settings per reply, reset together when the partition count fails."""
     return record_params(_replies(spark, tables_dir), "rides", _rides_params(RIDES_DEFAULT_CITY))
 
 
 def replies_logistics_params(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated logistics fill and retry settings per reply, reset together on any failed number."""
     return record_params(_replies(spark, tables_dir), "logistics", LOGISTICS_PARAMS)
 
 
 def replies_sensor_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated alert thresholds per sensor reply; both keys are required."""
     return sensor_thresholds(_replies(spark, tables_dir))
 
 
@@ -228,4 +243,5 @@ def retail_revenue_with_reply_params(spark: SparkSession, tables_dir: str) -> Da
 
 
 def replies_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extraction outcome counts per asking job, to watch reply quality."""
     return status_counts(_replies(spark, tables_dir))

@@ -48,10 +48,12 @@ def clean_orders(
 
 
 def revenue_by_category(clean: DataFrame) -> DataFrame:
+    """Total revenue per category as stored (case and spaces matter), ascending."""
     return group_sum(clean, ["category"], "total", drop_null_keys=True, empty_sum=0.0).orderBy("category")
 
 
 def daily_order_counts(clean: DataFrame) -> DataFrame:
+    """Kept orders with an order id per day, ascending."""
     return group_count(clean, ["order_date"], "order_id", "order_count", drop_null_keys=True).orderBy("order_date")
 
 
@@ -66,6 +68,7 @@ def revenue_by_normalized_category(clean: DataFrame) -> DataFrame:
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
+    """Orders and revenue per day and category over cleaned orders."""
     return (
         clean.filter(F.col("category").isNotNull())
         .groupBy("order_date", "category")
@@ -74,6 +77,7 @@ def daily_revenue(clean: DataFrame) -> DataFrame:
 
 
 def top_customers(clean: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` customers with the highest revenue (ties: smaller id), numbered from 1."""
     per_customer = clean.groupBy("customer_id").agg(
         F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
@@ -107,31 +111,37 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retail_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category written as a CSV report, ascending."""
     clean = clean_orders(_orders(spark, tables_dir))
     out = new_run_dir(spark, "retail-reports")
     return write_csv_report(spark, revenue_by_category(clean), f"{out}/revenue").orderBy("category")
 
 
 def retail_daily_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid orders per day written as a CSV report, ascending."""
     clean = clean_orders(_orders(spark, tables_dir))
     out = new_run_dir(spark, "retail-reports")
     return write_csv_report(spark, daily_order_counts(clean), f"{out}/daily_sales").orderBy("order_date")
 
 
 def retail_rejected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine table: every removed order row with its reason, written as CSV."""
     out = new_run_dir(spark, "retail-reports")
     return write_csv_report(spark, rejected_orders(_orders(spark, tables_dir)), f"{out}/rejected")
 
 
 def retail_revenue_by_normalized_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per normalised category label."""
     return revenue_by_normalized_category(clean_orders(_orders(spark, tables_dir)))
 
 
 def retail_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per day and category."""
     return daily_revenue(clean_orders(_orders(spark, tables_dir)))
 
 
 def retail_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty customers with the highest cleaned revenue."""
     return top_customers(clean_orders(_orders(spark, tables_dir)))
 
 

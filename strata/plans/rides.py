@@ -64,6 +64,7 @@ def run_city_revenue(
 
 
 def revenue_all_cities(rides: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Rides and revenue per city as stored over rides joined to the drivers dimension."""
     joined = join_dimension(rides, drivers.select("driver_id"), "driver_id")
     return joined.groupBy("city").agg(F.count(F.lit(1)).alias("rides"), F.sum("fare").alias("total_revenue"))
 
@@ -97,6 +98,7 @@ def driver_leaderboard(rides: DataFrame, drivers: DataFrame, n: int = 20) -> Dat
 
 
 def vehicle_type_revenue(rides: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Rides, revenue and mean fare per vehicle type over joined rides."""
     joined = join_dimension(rides, drivers.select("driver_id", "vehicle_type"), "driver_id")
     return joined.groupBy("vehicle_type").agg(
         F.count(F.lit(1)).alias("rides"), F.sum("fare").alias("revenue"), F.avg("fare").alias("avg_fare")
@@ -104,6 +106,7 @@ def vehicle_type_revenue(rides: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def fare_stats(rides: DataFrame) -> DataFrame:
+    """Whole-table ride count, priced count and fare statistics (exact median)."""
     s = global_stats(rides, "fare")
     return s.select(
         F.col("rows").alias("rides"),
@@ -116,6 +119,7 @@ def fare_stats(rides: DataFrame) -> DataFrame:
 
 
 def city_preview(rides: DataFrame, city: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rides of a city by ride date and id, as a console preview."""
     return rides.filter(F.col("city") == F.lit(city)).orderBy("ride_date", "ride_id").limit(n)
 
 
@@ -127,42 +131,51 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def ride_city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tuned city revenue (filter first, size-checked broadcast), written by city and read back."""
     rides, drivers = _inputs(spark, tables_dir)
     out = new_run_dir(spark, "ride-revenue")
     return run_city_revenue(spark, rides, drivers, f"{out}/city_revenue", PREVIEW_CITY)
 
 
 def ride_city_revenue_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Untuned city revenue (join first, filter after), written unpartitioned and read back."""
     rides, drivers = _inputs(spark, tables_dir)
     out = new_run_dir(spark, "ride-revenue")
     return run_city_revenue(spark, rides, drivers, f"{out}/city_revenue", PREVIEW_CITY, tuned=False)
 
 
 def ride_revenue_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per city over rides with a known driver."""
     return revenue_all_cities(*_inputs(spark, tables_dir))
 
 
 def ride_revenue_by_normalized_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per normalised city label over rides with a known driver."""
     return revenue_by_normalized_city(*_inputs(spark, tables_dir))
 
 
 def ride_unmatched_driver_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine of rides whose driver is missing or unknown."""
     return unmatched_driver_rides(*_inputs(spark, tables_dir))
 
 
 def ride_driver_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty known drivers with the highest fare revenue."""
     return driver_leaderboard(*_inputs(spark, tables_dir))
 
 
 def ride_vehicle_type_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare revenue per vehicle type."""
     return vehicle_type_revenue(*_inputs(spark, tables_dir))
 
 
 def ride_fare_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-table ride and fare statistics."""
     return fare_stats(read_table(spark, tables_dir, "rides"))
 
 
 def ride_city_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty rides of the preview city in date and id order."""
     return city_preview(read_table(spark, tables_dir, "rides"), PREVIEW_CITY)
 
 

@@ -63,6 +63,7 @@ def clean_readings(bronze: DataFrame) -> DataFrame:
 
 
 def label_alerts(readings: DataFrame, high_temp: float = HIGH_TEMP, low_moisture: float = LOW_MOISTURE) -> DataFrame:
+    """Add ``alert``: 'High Temp' above ``high_temp``, else 'Low Moisture' below ``low_moisture``, else 'Normal'."""
     return classify_rules(
         readings,
         [
@@ -74,12 +75,16 @@ def label_alerts(readings: DataFrame, high_temp: float = HIGH_TEMP, low_moisture
     )
 
 
-def alerts(silver: DataFrame, fields: DataFrame, high_temp: float = HIGH_TEMP, low_moisture: float = LOW_MOISTURE) -> DataFrame:
+def alerts(
+    silver: DataFrame, fields: DataFrame, high_temp: float = HIGH_TEMP, low_moisture: float = LOW_MOISTURE
+) -> DataFrame:
+    """Clean readings enriched with farm and region (left join) and labelled by the alert rules."""
     enriched = enrich_left(silver, fields.select("field_id", "farm_name", "region"), "field_id")
     return label_alerts(enriched, high_temp, low_moisture).select(*READING_COLUMNS, "farm_name", "region", "alert")
 
 
 def field_summary(alert_rows: DataFrame) -> DataFrame:
+    """Per field: mean temperature, moisture and humidity and the number of alert readings."""
     return alert_rows.groupBy("field_id").agg(
         F.avg("temperature").alias("avg_temperature"),
         F.avg("moisture").alias("avg_moisture"),
@@ -89,6 +94,7 @@ def field_summary(alert_rows: DataFrame) -> DataFrame:
 
 
 def region_alerts(alert_rows: DataFrame) -> DataFrame:
+    """Per region: readings and their 'High Temp' and 'Low Moisture' counts."""
     return alert_rows.groupBy("region").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("alert") == "High Temp").alias("high_temp"),
@@ -106,6 +112,7 @@ class SensorRun:
 
 
 def layer_paths(work_dir: str) -> dict[str, str]:
+    """The folders of the bronze, silver, gold and state tables of one sensor job."""
     return {
         "bronze": f"{work_dir}/bronze",
         "silver": f"{work_dir}/silver",
@@ -149,7 +156,9 @@ def run_sensor_job(
         raise ValueError("the gold stage needs the field dimension")
     silver = read_silver(spark, paths["silver"])
     gold = alerts(silver, fields, high_temp, low_moisture)
-    rows, latest = write_observed_max(gold, "reading_ts", lambda df: parquet_sink(df, paths["alerts"]), name=f"{JOB}-{work_dir}")
+    rows, latest = write_observed_max(
+        gold, "reading_ts", lambda df: parquet_sink(df, paths["alerts"]), name=f"{JOB}-{work_dir}"
+    )
     stored_alerts = spark.read.schema(ALERT_SCHEMA).parquet(paths["alerts"])
     parquet_sink(field_summary(stored_alerts), paths["summary"])
     new_mark = latest if latest is not None else previous
@@ -166,6 +175,7 @@ def read_silver(spark: SparkSession, path: str, field: str | None = None) -> Dat
 
 
 def read_alerts(spark: SparkSession, run: SensorRun) -> DataFrame:
+    """The stored gold alerts of a run under their declared schema."""
     return spark.read.schema(ALERT_SCHEMA).parquet(run.paths["alerts"])
 
 
@@ -187,12 +197,12 @@ def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, tables_dir: str, mark: dt.date, stages: Sequence[str] = STAGES) -> SensorRun:
-    return run_sensor_job(
-        spark, _readings(spark, tables_dir), _fields(spark, tables_dir), new_run_dir(spark, "sensors"), mark, stages=stages
-    )
+    work = new_run_dir(spark, "sensors")
+    return run_sensor_job(spark, _readings(spark, tables_dir), _fields(spark, tables_dir), work, mark, stages=stages)
 
 
 def sensor_silver_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver readings of a run from the test mark, read back from the field-partitioned layer."""
     run = _run(spark, tables_dir, TEST_MARK, ("bronze", "silver"))
     if not run.wrote:
         return spark.createDataFrame([], READING_SCHEMA)
@@ -200,11 +210,13 @@ def sensor_silver_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold alerts of a full run from the test mark."""
     run = _run(spark, tables_dir, TEST_MARK)
     return read_alerts(spark, run) if run.wrote else spark.createDataFrame([], ALERT_SCHEMA)
 
 
 def sensor_field_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold field summary of a full run from the test mark."""
     run = _run(spark, tables_dir, TEST_MARK)
     if not run.wrote:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
@@ -212,6 +224,7 @@ def sensor_field_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_watermark_after_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The previous mark, the enriched rows and the mark the run committed."""
     run = _run(spark, tables_dir, TEST_MARK)
     stored = MarkStore(spark, run.paths["state"]).read(JOB, run.previous_mark)
     return spark.createDataFrame(
@@ -220,21 +233,25 @@ def sensor_watermark_after_run(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def sensor_region_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert counts per region over a full run from the initial mark (all readings)."""
     run = _run(spark, tables_dir, INITIAL_MARK)
     return region_alerts(read_alerts(spark, run))
 
 
 def sensor_silver_field_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One field's silver readings, read from its partition only."""
     run = _run(spark, tables_dir, INITIAL_MARK, ("bronze", "silver"))
     return read_silver(spark, run.paths["silver"], LOOKUP_FIELD)
 
 
 def sensor_silver_field_lookup_f00010(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver lookup for a second, sparsely reported field."""
     run = _run(spark, tables_dir, INITIAL_MARK, ("bronze", "silver"))
     return read_silver(spark, run.paths["silver"], SPARSE_LOOKUP_FIELD)
 
 
 def sensor_daily_field_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily readings and mean measures per field over all clean readings."""
     clean = clean_readings(_readings(spark, tables_dir))
     return clean.groupBy("field_id", F.to_date("reading_ts").alias("reading_day")).agg(
         F.count(F.lit(1)).alias("readings"),
@@ -244,11 +261,13 @@ def sensor_daily_field_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_custom_threshold_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert counts per field under caller-chosen thresholds, without enrichment."""
     labelled = label_alerts(clean_readings(_readings(spark, tables_dir)), CUSTOM_HIGH_TEMP, CUSTOM_LOW_MOISTURE)
     return labelled.groupBy("field_id", "alert").agg(F.count(F.lit(1)).alias("readings"))
 
 
 def unmatched_fields(readings: DataFrame, fields: DataFrame) -> DataFrame:
+    """Field ids reported by sensors but absent from the field dimension, with their activity."""
     known = fields.select("field_id").distinct()
     unknown = readings.filter(F.col("field_id").isNotNull()).join(known, "field_id", "left_anti")
     return unknown.groupBy("field_id").agg(
@@ -260,6 +279,7 @@ def unmatched_fields(readings: DataFrame, fields: DataFrame) -> DataFrame:
 
 
 def sensor_unmatched_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field ids the field dimension does not know, with readings, sensors and first/last seen."""
     return unmatched_fields(_readings(spark, tables_dir), _fields(spark, tables_dir))
 
 

@@ -113,6 +113,7 @@ def run_incremental(
 
 
 def read_summary(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The stored caller summary of a run, in caller order."""
     return read_csv_report(spark, f"{work_dir}/caller_summary", SUMMARY_SCHEMA).orderBy("caller")
 
 
@@ -163,6 +164,7 @@ def replay_daily_deliveries(calls: DataFrame, start: dt.date = EPOCH) -> DataFra
 
 
 def daily_call_volume(calls: DataFrame) -> DataFrame:
+    """Calls, total and mean duration per call day over all delivered records."""
     return calls.filter(F.col("call_date").isNotNull()).groupBy("call_date").agg(
         F.count(F.lit(1)).alias("calls"),
         F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint").alias("total_duration"),
@@ -185,6 +187,7 @@ def repeated_records_audit(calls: DataFrame) -> DataFrame:
 
 
 def pending_slice_profile(calls: DataFrame, mark: dt.date | str) -> DataFrame:
+    """Size, column count and date range of the calls waiting after ``mark``."""
     prof = profile_date_range(filter_after_mark(calls, "call_date", mark), "call_date")
     return prof.select(
         F.col("rows").alias("pending_rows"), F.col("column_count").cast("int"), "earliest", "latest"
@@ -203,6 +206,7 @@ def _calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def telecom_incremental_caller_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The caller summary one incremental run writes, starting from the test mark."""
     work = new_run_dir(spark, "telecom")
     report = run_incremental(spark, _calls(spark, tables_dir), work, initial_mark=TEST_MARK)
     if not report.wrote_output:
@@ -211,6 +215,7 @@ def telecom_incremental_caller_summary(spark: SparkSession, tables_dir: str) ->
 
 
 def telecom_watermark_after_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The previous mark, the slice size and the mark one incremental run commits."""
     work = new_run_dir(spark, "telecom")
     report = run_incremental(spark, _calls(spark, tables_dir), work, initial_mark=TEST_MARK)
     stored = MarkStore(spark, f"{work}/state").read(JOB, report.previous_mark)
@@ -232,12 +237,14 @@ def telecom_incremental_rerun_marks(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def telecom_full_reload_caller_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The caller summary of a full reload over all call history."""
     work = new_run_dir(spark, "telecom")
     run_incremental(spark, _calls(spark, tables_dir), work, strategy="full_reload", initial_mark=TEST_MARK)
     return read_summary(spark, work)
 
 
 def telecom_lookback_caller_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The caller summary of a look-back run ending at a given day."""
     work = new_run_dir(spark, "telecom")
     run_incremental(
         spark, _calls(spark, tables_dir), work, strategy="lookback", lookback_days=LOOKBACK_DAYS,
@@ -247,18 +254,22 @@ def telecom_lookback_caller_summary(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def telecom_daily_file_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day: the slice the incremental job would take, rows lost as late, mark after."""
     return replay_daily_deliveries(_calls(spark, tables_dir))
 
 
 def telecom_pending_slice_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the calls pending after the test mark."""
     return pending_slice_profile(_calls(spark, tables_dir), TEST_MARK)
 
 
 def telecom_daily_call_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and minutes per call day."""
     return daily_call_volume(_calls(spark, tables_dir))
 
 
 def telecom_repeated_records_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily file: rows, exact repeats and distinct rows."""
     return repeated_records_audit(_calls(spark, tables_dir))
 
 
