@@ -48,3 +48,17 @@ def test_one_stream_per_header_version(spark, tmp_path):
     folders = land_versioned_csv_streams(spark, sources, str(tmp_path / "bronze"), str(tmp_path / "ckpt"))
     rows = sorted((r.temperature, r.humidity) for r in read_landed(spark, folders, v2).collect())
     assert rows == [(30.0, None), (32.0, 40.0)]
+
+
+def test_row_wise_transform_inside_the_stream(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    src = str(tmp_path / "in")
+    write_csv(f"{src}/cdr_2024-01-01.csv", HEADER, _day(1))
+    out = str(tmp_path / "bronze")
+    land_csv_stream(
+        spark, src, CALL_FILE_SCHEMA, out, str(tmp_path / "ckpt"),
+        transform=lambda df: df.filter(F.col("duration") > 0).withColumn("minutes", F.col("duration") / 60),
+    )
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.minutes for r in rows) == [1.0, 2.0]
