@@ -29,7 +29,7 @@ from strata.operators.incremental import (
 )
 from strata.operators.metrics import group_metrics
 from strata.operators.profile import profile_date_range
-from strata.plans.common import read_csv_report
+from strata.plans.common import read_csv_report, write_csv_report
 from strata.sources.files import csv_sink, csv_tolerant_scan, require_some_loaded
 from strata.sources.tables import read_table
 from strata.sources.workspace import new_run_dir
@@ -134,6 +134,18 @@ def load_call_files(spark: SparkSession, paths: str | Sequence[str]) -> tuple[Da
     return rows, report, floor
 
 
+def run_incremental_files(
+    spark: SparkSession, paths: str | Sequence[str], work_dir: str, **params
+) -> tuple[RunReport, DataFrame]:
+    """The incremental job over daily call files: tolerant load, per-file audit written
+    beside the output, then one incremental run whose mark stays before the rows of any
+    skipped file. Returns the run report and the audit as stored."""
+    rows, audit, floor = load_call_files(spark, paths)
+    stored_audit = write_csv_report(spark, audit, f"{work_dir}/load_audit")
+    report = run_incremental(spark, rows.drop("file_name"), work_dir, skipped_floor=floor, **params)
+    return report, stored_audit
+
+
 def replay_daily_deliveries(calls: DataFrame, start: dt.date = EPOCH) -> DataFrame:
     """Replay the incremental job once per delivery day, in day order, in one pass.
 

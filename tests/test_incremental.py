@@ -128,3 +128,15 @@ def test_replay_matches_day_by_day_loop(spark, data_root):
     got = [tuple(r) for r in telecom.replay_daily_deliveries(calls).collect()]
     want = _replay_by_loop([r.asDict() for r in calls.collect()])
     assert got == want
+
+
+def test_file_job_holds_mark_before_skipped_rows(spark, tmp_path):
+    d = tmp_path / "calls"
+    good = write_csv(str(d / "cdr_2024-01-01.csv"), HEADER, DAY1)
+    # Made up for the test: a delivery with an unreadable duration on one line.
+    bad = write_csv(str(d / "cdr_2024-01-02.csv"), HEADER, [(4, 1003, 2004, "n/a-x", "2024-01-02"), DAY2[1]])
+    report, audit = telecom.run_incremental_files(spark, [good, bad], str(tmp_path / "job"))
+    assert sorted((r.file_name, r.status) for r in audit.collect()) == [
+        ("cdr_2024-01-01.csv", "loaded"), ("cdr_2024-01-02.csv", "skipped")]
+    assert report.new_mark == D(2024, 1, 1)
+    assert _summary(spark, str(tmp_path / "job")) == [(1001, 300, 2), (1002, 60, 1)]
