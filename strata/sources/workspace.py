@@ -23,7 +23,10 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        sc = spark.sparkContext
+        try:
+            sc = spark.sparkContext
+        except Exception as exc:  # a remote session cannot pick a folder for the cluster
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share") from exc
         root = sc.getCheckpointDir()
         if not root:
             if not sc.master.startswith("local"):
