@@ -30,6 +30,7 @@ from strata.operators.transform import classify_rules, filter_positive
 from strata.sources.files import csv_series_scan, parquet_merge_scan, parquet_sink, partitioned_sink
 from strata.sources.tables import read_table
 from strata.sources.workspace import new_run_dir
+from strata.streaming.summaries import AdditiveSummary, maintain_summary, parquet_stream
 
 JOB = "sensor_alerts"
 READING_COLUMNS = ["sensor_id", "field_id", "temperature", "moisture", "humidity", "reading_ts"]
@@ -102,6 +103,45 @@ def region_alerts(alert_rows: DataFrame) -> DataFrame:
     )
 
 
+def field_summary_from_stream(
+    spark: SparkSession, bronze_folders: Sequence[str], fields: DataFrame, work_dir: str,
+    high_temp: float = HIGH_TEMP, low_moisture: float = LOW_MOISTURE,
+) -> DataFrame:
+    """Bring the field summary up to date with every reading landed since the last call.
+
+    A stream over the landed bronze folders cleans, enriches (stream-static left join to
+    the field dimension) and labels each micro-batch, then folds per-field sums and counts
+    into the stored summary; means are derived when reading. No mark is applied, so late
+    readings count. Returns the summary as stored.
+    """
+    labelled = alerts(clean_readings(parquet_stream(spark, bronze_folders, READING_SCHEMA)), fields, high_temp,
+                      low_moisture)
+    summary = AdditiveSummary(
+        spark,
+        f"{work_dir}/field_summary",
+        ["field_id"],
+        {
+            "readings": F.lit(1).cast("bigint"),
+            "sum_temperature": F.col("temperature"),
+            "sum_moisture": F.col("moisture"),
+            "sum_humidity": F.col("humidity"),
+            "alert_events": F.when(F.col("alert") != "Normal", 1).otherwise(0).cast("bigint"),
+        },
+    )
+    maintain_summary(labelled, summary, f"{work_dir}/checkpoints/field_summary")
+    stored = summary.read()
+    if stored is None:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    n = F.col("readings")
+    return stored.select(
+        "field_id",
+        (F.col("sum_temperature") / n).alias("avg_temperature"),
+        (F.col("sum_moisture") / n).alias("avg_moisture"),
+        (F.col("sum_humidity") / n).alias("avg_humidity"),
+        "alert_events",
+    )
+
+
 @dataclass(frozen=True)
 class SensorRun:
     previous_mark: dt.date

@@ -1,5 +1,14 @@
-"""Structured Streaming pickup of daily files into bronze Parquet tables."""
+"""Structured Streaming pickup of daily files into bronze Parquet tables, and summaries
+kept up to date from those tables one micro-batch at a time."""
 
 from strata.streaming.landing import land_csv_stream, land_versioned_csv_streams, read_landed
+from strata.streaming.summaries import AdditiveSummary, maintain_summary, parquet_stream
 
-__all__ = ["land_csv_stream", "land_versioned_csv_streams", "read_landed"]
+__all__ = [
+    "AdditiveSummary",
+    "land_csv_stream",
+    "land_versioned_csv_streams",
+    "maintain_summary",
+    "parquet_stream",
+    "read_landed",
+]

@@ -62,3 +62,32 @@ def test_row_wise_transform_inside_the_stream(spark, tmp_path):
     )
     rows = spark.read.parquet(out).collect()
     assert sorted(r.minutes for r in rows) == [1.0, 2.0]
+
+
+def test_additive_summary_is_idempotent_per_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from strata.streaming import AdditiveSummary
+
+    summary = AdditiveSummary(spark, str(tmp_path / "s"), ["k"], {"n": F.lit(1).cast("bigint"), "total": F.col("v")})
+    b0 = spark.createDataFrame([("a", 1.0), ("b", 2.0), (None, 5.0)], "k string, v double")
+    b1 = spark.createDataFrame([("a", 3.0)], "k string, v double")
+    summary.merge_batch(b0, 0)
+    summary.merge_batch(b1, 1)
+    summary.merge_batch(b1, 1)  # a replay after a failure rebuilds the same version
+    got = {r.k: (r.n, r.total) for r in summary.read().collect()}
+    assert got == {"a": (2, 4.0), "b": (1, 2.0), None: (1, 5.0)}
+
+
+def test_maintained_summary_equals_batch_after_restart(spark, tmp_path):
+    from strata.plans import telecom
+
+    src, bronze = str(tmp_path / "in"), str(tmp_path / "bronze")
+    write_csv(f"{src}/cdr_2024-01-01.csv", HEADER, _day(1))
+    land_csv_stream(spark, src, CALL_FILE_SCHEMA, bronze, str(tmp_path / "ckpt"), "file_name")
+    telecom.caller_summary_from_stream(spark, [bronze], str(tmp_path / "work"))
+    write_csv(f"{src}/cdr_2024-01-02.csv", HEADER, _day(2) + [_day(1)[0]])
+    land_csv_stream(spark, src, CALL_FILE_SCHEMA, bronze, str(tmp_path / "ckpt"), "file_name")
+    got = telecom.caller_summary_from_stream(spark, [bronze], str(tmp_path / "work"))
+    want = telecom.caller_summary(read_landed(spark, [bronze], LANDED))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
