@@ -29,10 +29,21 @@ LAYERS_DEFAULT_MARK = dt.date(2023, 12, 31)
 TELECOM_CURRENT_MARK = dt.date(2024, 3, 15)
 RIDES_DEFAULT_CITY = "Velmora"
 
-# Healthcare: each field falls back on its own.
+
+
+def _one_of(*choices: str):
+    """Converter accepting only a JSON string equal to one of ``choices`` (case matters)."""
+
+    def convert(v: Column) -> Column:
+        return F.when(J.as_string(v).isin(*choices), J.as_string(v))
+
+    return convert
+
+
+# Parameters of each job with their defaults; the healthcare, retail and banking fields
+# fall back one by one, the others reset together when a number fails.
 HEALTHCARE_PARAMS = [
-    Param("age_missing_strategy", "mean", lambda v: F.when(J.as_string(v).isin("mean", "median"), J.as_string(v)),
-          "string"),
+    Param("age_missing_strategy", "mean", _one_of("mean", "median"), "string"),
     Param("billing_missing_fill", 0.0, J.as_number, "double"),
 ]
 RETAIL_PARAMS = [
