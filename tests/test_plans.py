@@ -69,3 +69,25 @@ def test_no_python_row_evaluation(spark, tables, build):
     plan = plan_of(build(spark, tables))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert node not in plan
+
+
+def test_summary_stream_keeps_no_state(spark, tmp_path):
+    from strata.plans import sensors
+    from strata.streaming import parquet_stream
+
+    folder = str(tmp_path / "bronze")
+    spark.createDataFrame([], sensors.READING_SCHEMA).write.parquet(folder)
+    fields = spark.createDataFrame([("F1", "Farm", "North")], sensors.FIELD_SCHEMA)
+    stream = sensors.alerts(sensors.clean_readings(parquet_stream(spark, [folder], sensors.READING_SCHEMA)), fields)
+    assert stream.isStreaming
+    plan = plan_of(stream)
+    assert "StateStore" not in plan and "Aggregate" not in plan
+
+
+def test_size_estimate_counts_rows_and_text(spark):
+    from strata.operators.combine import estimated_bytes
+
+    short = spark.createDataFrame([(i, "x") for i in range(100)], "id long, s string")
+    long = spark.createDataFrame([(i, "x" * 1000) for i in range(100)], "id long, s string")
+    assert 0 < estimated_bytes(short) < estimated_bytes(long)
+    assert estimated_bytes(long) >= 100 * 1000
