@@ -6,12 +6,14 @@ reaches a threshold. The steps:
 1. Each text gives its shingle set, 120 MinHash samples, band keys over them, and an odd
    sketch: every sample flips one bit of a 256-bit map. The number of bits in which two
    maps differ tells how many samples differ, so unlike pairs fall out before any text is
-   compared.
+   compared. A second map of 1024 bits does the same with all shingles; it never differs
+   in more bits than the sets do in shingles, so it drops no link, and up to a few thousand
+   shingles it tells pairs just under the threshold from pairs just above.
 2. Documents with one and the same shingle set are folded into their smallest id.
 3. Documents that share a band key are compared with one randomly drawn member of the band
-   each, twice; most members of a large group of near copies join it here. What is still
-   apart is compared with everything else in its bands. So no link between components is
-   lost, and the pairs inside a group are never all listed.
+   each; most members of a large group of near copies join it here. What is still apart is
+   compared with everything else in its bands. So no link between components is lost, and
+   the pairs inside a group are never all listed.
 4. Candidates that pass the odd sketch are confirmed on the full shingle sets of the texts.
 
 A pair right at the threshold shares no band with a probability below one in a million.
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -37,7 +39,12 @@ SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
 MISS_PROBABILITY = 1e-6
 
-SIGNATURE = "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>, s0 long, s1 long, s2 long, s3 long"
+SET_WORDS = 16
+SAMPLE_MAP = [f"s{k}" for k in range(SKETCH_WORDS)]
+SET_MAP = [f"p{k}" for k in range(SET_WORDS)]
+SIGNATURE = "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>, " + ", ".join(
+    f"{c} long" for c in SAMPLE_MAP + SET_MAP
+)
 
 
 def rows_per_band(similarity: float) -> int:
@@ -68,9 +75,9 @@ def minhash(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def odd_sketch(samples: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """Parity map of the samples as 64-bit words."""
-    bits = np.bincount((mix(samples ^ salts) >> np.uint64(32)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
+def odd_sketch(values: np.ndarray, words: int) -> np.ndarray:
+    """Parity map of scrambled values as 64-bit words: each value flips one bit."""
+    bits = np.bincount((values >> np.uint64(32)).astype(np.int64) % (64 * words), minlength=64 * words)
     return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -86,7 +93,7 @@ def signatures(docs: DataFrame, similarity: float, shingle_words: int = 5) -> Da
             size = batch.num_rows
             numbers = np.zeros((3, size), dtype=np.int64)
             bands = np.zeros((size, count), dtype=np.int64)
-            sketches = np.zeros((size, SKETCH_WORDS), dtype=np.int64)
+            sketches = np.zeros((size, SKETCH_WORDS + SET_WORDS), dtype=np.int64)
             filled = np.zeros(size, dtype=bool)
             for i, data in enumerate(utf8_values(batch.column(1))):
                 shingles = shingle_set(data, shingle_words)
@@ -100,22 +107,32 @@ def signatures(docs: DataFrame, similarity: float, shingle_words: int = 5) -> Da
                 for k in range(rows):
                     key = mix(key ^ lowest[k : count * rows : rows])
                 bands[i] = key.view(np.int64)
-                sketches[i] = odd_sketch(lowest, salts)
+                sketches[i, :SKETCH_WORDS] = odd_sketch(mix(lowest ^ salts), SKETCH_WORDS)
+                sketches[i, SKETCH_WORDS:] = odd_sketch(shingles, SET_WORDS)
             ends = np.concatenate(([0], np.cumsum(filled) * count)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[filled].ravel()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, numbers), lists, *(pa.array(s) for s in sketches.T.copy())],
-                names=["doc_id", "n_shingles", "set_low", "set_high", "bands", "s0", "s1", "s2", "s3"],
+                names=["doc_id", "n_shingles", "set_low", "set_high", "bands", *SAMPLE_MAP, *SET_MAP],
             )
 
     return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURE)
 
 
-def _alike(a: str, b: str, similarity: float):
+def _apart(a: str, b: str, words: list[str]) -> Column:
+    """The number of bits in which two maps differ."""
+    return sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in words), F.lit(0))
+
+
+def _alike(a: str, b: str, similarity: float) -> Column:
     """Whether set sizes and odd sketches still allow the similarity."""
-    apart = sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(SKETCH_WORDS)), F.lit(0))
     low, high = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    return (low >= high * F.lit(similarity - 1e-9)) & (apart <= sketch_limit(similarity))
+    unshared = (low + high) * F.lit((1 - similarity) / (1 + similarity)) + 1e-6
+    return (
+        (low >= high * F.lit(similarity - 1e-9))
+        & (_apart(a, b, SAMPLE_MAP) <= sketch_limit(similarity))
+        & (_apart(a, b, SET_MAP) <= unshared)
+    )
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, hundredths: int, shingle_words: int = 5) -> DataFrame:
@@ -163,7 +180,7 @@ def near_duplicates(docs: DataFrame, hundredths: int = 80, shingle_words: int =
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     signed = settle(signatures(docs, similarity, shingle_words))
     known = signed.where("n_shingles > 0 and doc_id is not null")
-    sketch = [f"s{k}" for k in range(SKETCH_WORDS)]
+    sketch = SAMPLE_MAP + SET_MAP
 
     same = ["n_shingles", "set_low", "set_high"]
     sets = settle(
@@ -179,7 +196,7 @@ def near_duplicates(docs: DataFrame, hundredths: int = 80, shingle_words: int =
     members = settle(keys.join(crowded, "band").join(sets.select("id", "n_shingles", *sketch), "id"))
 
     links, component = None, None
-    for turn in ("first", "second", "all"):
+    for turn in ("drawn", "all"):
         rows = members.withColumn("component", F.col("id"))
         if component is not None:
             rows = members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -188,7 +205,7 @@ def near_duplicates(docs: DataFrame, hundredths: int = 80, shingle_words: int =
             pick = F.col("x.id") < F.col("y.id")
         else:
             whole = F.struct("id", "n_shingles", *sketch, "component")
-            drawn = rows.groupBy("band").agg(F.min_by(whole, F.xxhash64("id", "band", F.lit(turn))).alias("drawn"))
+            drawn = rows.groupBy("band").agg(F.min_by(whole, F.xxhash64("id", "band")).alias("drawn"))
             others = drawn.select("band", "drawn.*").alias("y")
             pick = F.col("x.id") != F.col("y.id")
         met = rows.alias("x").join(
