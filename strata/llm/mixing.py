@@ -98,7 +98,9 @@ def _drawn_slots(spark: SparkSession, sources: DataFrame) -> DataFrame:
     )
     before = Window.partitionBy("source_number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("n").over(before), F.lit(0))
-    return counts.withColumn("first", first).select(
+    # One count stands for many slots, so the counts are dealt out again before they unfold.
+    tasks = max(1, min(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return counts.withColumn("first", first).repartition(tasks, "shard", "source_number").select(
         "shard", "source_number", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("slot")
     )
 
