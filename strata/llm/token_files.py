@@ -131,11 +131,12 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
     base = files.select("file", F.coalesce(F.sum("total").over(over), F.lit(0)).alias("base"))
     inside = Window.partitionBy("file").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("inner", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).join(F.broadcast(base), "file")
-    starts = starts.select("file", F.col("first_doc"), "last_doc", (F.col("base") + F.col("inner")).alias("start"))
+    keys = ["file", "first_doc", "last_doc"]
+    start = (F.col("base") + F.col("inner")).alias("start")
+    starts = settle(starts.select(*[F.col(c).alias(f"its_{c}") for c in keys], start))
     keyed = segments.withColumn("file", F.input_file_name()).withColumn("last_doc", F.element_at("docs", -1))
-    starts = settle(starts)
-    same = [keyed[c].eqNullSafe(starts[c]) for c in ("file", "first_doc", "last_doc")]
-    return keyed.join(maybe_broadcast(starts), same).select(*[keyed[c] for c in segments.columns], "start")
+    same = [F.col(c).eqNullSafe(F.col(f"its_{c}")) for c in keys]
+    return keyed.join(maybe_broadcast(starts), same).select(*segments.columns, "start")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
