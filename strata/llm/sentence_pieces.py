@@ -90,16 +90,16 @@ class PieceEncoder:
         proto.ParseFromString(model)
         rules = proto.normalizer_spec
         self.by_piece = not rules.precompiled_charsmap and not rules.remove_extra_whitespaces and rules.add_dummy_prefix
-        self.whole = build_tokenizer(model)
-        self.inner = build_tokenizer(model)
-        self.inner.normalizer = normalizers.Replace(" ", METASPACE)
+        self.tokenizer = build_tokenizer(model)
+        if self.by_piece:
+            self.tokenizer.normalizer = normalizers.Replace(" ", METASPACE)
         self.reference = SentencePieceProcessor(model_proto=model)
         self.unlike: set[str] = set()
         self.cache = PieceCache(self._encode_new)
 
     def _encode_new(self, pieces: list[str]) -> list[list[int]]:
         """Ids of pieces that start with their space; the other library adds that space itself."""
-        found = [x.ids for x in self.inner.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         spaced = [i for i, p in enumerate(pieces) if p[0] == " "]
         expected = self.reference.encode([pieces[i][1:] for i in spaced], num_threads=1)
         self.unlike.update(pieces[i] for i, ids in zip(spaced, expected) if ids != found[i])
@@ -108,7 +108,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """The ids of every text, and whether both libraries agree on them."""
         if not self.by_piece:
-            found = [x.ids for x in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             expected = self.reference.encode(texts, num_threads=1)
             return [np.array(x, dtype=np.uint32) for x in found], [a == b for a, b in zip(found, expected)]
         pieces = [_PIECE.findall(" " + text) if text else [] for text in texts]
@@ -137,28 +137,29 @@ def decode(ids: np.ndarray, pieces: list[bytes]) -> str:
     return text[1:] if text[:1] == " " else text
 
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
     """``docs`` with ``ids``, ``n_pieces``, ``agrees`` and ``restored`` for each whole ``text``.
 
     ``agrees`` tells that both libraries give these ids, ``restored`` that decoding them
-    gives the text back. A null text is empty.
+    gives the text back. A null text is empty. Each task encodes with ``threads`` threads.
     """
 
     @F.arrow_udf("struct<ids: array<int>, n_pieces: long, agrees: boolean, restored: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         encoder, pieces = PieceEncoder(model), _piece_bytes(model)
         for batch in batches:
-            found, agrees, restored = [], [], []
+            lists, lengths, agrees, restored = [], [], [], []
             for texts in text_groups(batch):
                 ids, same = encoder.encode(texts)
-                found += ids
+                lengths += [len(x) for x in ids]
+                ends = np.cumsum([0, *lengths[len(lengths) - len(ids) :]]).astype(np.int32)
+                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32))))
                 agrees += same
                 restored += [decode(x, pieces) == text for x, text in zip(ids, texts)]
-            lengths = np.array([len(x) for x in found], dtype=np.int64)
-            flat = np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int32)
-            ends = pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32))
+            found = pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
             yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(ends, pa.array(flat)), pa.array(lengths), pa.array(agrees, pa.bool_()), pa.array(restored, pa.bool_())],
+                [found, pa.array(lengths, pa.int64()), pa.array(agrees, pa.bool_()), pa.array(restored, pa.bool_())],
                 names=["ids", "n_pieces", "agrees", "restored"],
             )
 

@@ -98,6 +98,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("RAYON_NUM_THREADS", "1")
         model = Tokenizer.from_str(definition)
         model.encode_special_tokens = True
         cache = PieceCache(lambda words: [x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)])

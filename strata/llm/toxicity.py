@@ -167,7 +167,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return rated.withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
 
 
-def learn(docs: DataFrame, labels: DataFrame, per_label: int = 6000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, per_label: int = 3500) -> ToxicityModel:
     """A model from about ``per_label`` texts of each ``toxic`` label."""
     return train(labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), word_parts, per_label))
 

@@ -12,20 +12,21 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 LONGEST_CACHED = 40
-TEXTS_AT_ONCE = 500
-BYTES_AT_ONCE = 4_000_000
+# Characters of text split into pieces at once, and pieces given to the tokenizer at once.
+CHARS_AT_ONCE = 500_000
+PIECES_AT_ONCE = 2_000
 
 
 def text_groups(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in order, a few megabytes at a time; null is empty."""
+    """Texts in order, in groups of bounded length; null is empty."""
     group, size = [], 0
     for value in texts:
         text = value.as_py() or ""
         group.append(text)
         size += len(text)
-        if len(group) >= TEXTS_AT_ONCE or size >= BYTES_AT_ONCE:
+        if size >= CHARS_AT_ONCE:
             yield group
             group, size = [], 0
     if group:
@@ -44,10 +45,12 @@ class PieceCache:
         known = self.known
         met = set().union(*texts)
         new = [p for p in met if p not in known]
-        if new:
-            found = {p: np.array(x, dtype="<u4").tobytes() for p, x in zip(new, self.encode(new))}
-            if len(known) + len(found) <= CACHED_PIECES and max(map(len, new)) <= LONGEST_CACHED:
-                known.update(found)
-            else:
-                known = found | {p: known[p] for p in met if p in known}
+        found: dict[str, bytes] = {}
+        for i in range(0, len(new), PIECES_AT_ONCE):
+            part = new[i : i + PIECES_AT_ONCE]
+            found.update((p, np.array(x, dtype="<u4").tobytes()) for p, x in zip(part, self.encode(part)))
+        if found and len(known) + len(found) <= CACHED_PIECES and max(map(len, new)) <= LONGEST_CACHED:
+            known.update(found)
+        elif found:
+            known = found | {p: known[p] for p in met if p in known}
         return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4") for pieces in texts]
