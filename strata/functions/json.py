@@ -19,7 +19,7 @@ EDGE_SPACE = (
 # A finite decimal number written as text, optionally signed, with an optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # An integer written as text: optional sign and digits.
-INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 # A calendar date written exactly as YYYY-MM-DD.
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -31,8 +31,10 @@ def strip_edges(c: Column) -> Column:
 
 def strict_json(c: Column) -> Column:
     """The parsed variant when ``c`` is exactly one strict JSON value, else null."""
+    # Text after a closing bracket of its own hides from the first length, not from the second.
     one_value = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.when(one_value, F.try_parse_json(c))
+    then_another = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.when(one_value & then_another, F.try_parse_json(c))
 
 
 def variant_kind(v: Column) -> Column:
@@ -84,13 +86,18 @@ def as_number(v: Column) -> Column:
     )
 
 
-def as_integer(v: Column) -> Column:
+def as_padded_integer(v: Column) -> Column:
+    """Like ``as_integer``, but a JSON string may have white space around the number."""
+    return as_integer(v, padded=True)
+
+
+def as_integer(v: Column, padded: bool = False) -> Column:
     """A JSON integer, a JSON fraction truncated toward zero, or a JSON string of optional
     sign and digits, as int; null when none of these or out of range."""
     kind = variant_kind(v)
-    text = as_string(v)
+    text = F.regexp_replace(as_string(v), r"^\s+|\s+$", "") if padded else as_string(v)
     return F.when(kind == "number", F.try_variant_get(v, "$", "double").try_cast("int")).when(
-        text.rlike(INTEGER_TEXT), F.regexp_replace(text, r"\s", "").try_cast("int")
+        text.rlike(INTEGER_TEXT), text.try_cast("int")
     )
 
 

@@ -16,7 +16,7 @@ from strata.functions import normalized_label, without_nan
 from strata.operators.clean import dedup_rows, fill_constants
 from strata.operators.metrics import global_stats, group_sum
 from strata.operators.transform import flag_threshold
-from strata.plans.common import write_csv_report
+from strata.plans.common import write_csv_report, write_row_report
 from strata.sources.tables import read_table
 from strata.sources.workspace import new_run_dir
 
@@ -81,7 +81,7 @@ def run_banking_job(
     """Write flagged rows and account totals as CSV under ``out_dir`` and return them as stored."""
     flagged = flag_transactions(txns, threshold, fill)
     return {
-        "flagged": write_csv_report(spark, flagged, f"{out_dir}/flagged"),
+        "flagged": write_row_report(spark, flagged, f"{out_dir}/flagged"),
         "totals": write_csv_report(spark, account_totals(flagged), f"{out_dir}/account_totals"),
     }
 
@@ -93,7 +93,7 @@ def _txns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def banking_flagged_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated, filled and flagged transactions, written as a CSV report and read back."""
     out = new_run_dir(spark, "banking")
-    return write_csv_report(spark, flag_transactions(_txns(spark, tables_dir)), f"{out}/flagged")
+    return write_row_report(spark, flag_transactions(_txns(spark, tables_dir)), f"{out}/flagged")
 
 
 def banking_account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def evolution_products(
 ) -> DataFrame:
     """Every row of every snapshot file under the union of their columns, defaults filled."""
     products = fill_product_defaults(read_snapshot_files(spark, paths), brand, discount)
-    return products.select(*PRODUCT_COLUMNS)
+    return products.select(*[c for c in PRODUCT_COLUMNS if c in products.columns])
 
 
 def run_catalog_evolution(spark: SparkSession, paths: str | Sequence[str], out_dir: str, **defaults) -> DataFrame:
@@ -85,9 +85,10 @@ def clean_snapshot_rows(snapshots: DataFrame, brand: str = "Unknown", discount:
 
 
 def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of newer snapshot rows into the current table by product id.
+    """Keep the latest snapshot row per product of the current table and a batch.
 
-    The batch is reduced to its latest row per product (an aggregate combined map-side);
+    A late row never replaces a newer one, and of two rows for the same day the batch's
+    stays. The batch is reduced to its latest row per product (an aggregate combined map-side);
     the current table keeps every product the batch does not touch. When the batch's keys
     are small enough they are broadcast, so the large current table is filtered in place
     and never shuffled.
@@ -95,12 +96,15 @@ def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     latest = latest_by_key(batch, ["product_id"], ["snapshot_day"])
     if current is None:
         return latest
-    untouched = current.join(maybe_broadcast(latest.select("product_id")), "product_id", "left_anti")
-    return untouched.unionByName(latest)
+    keys = maybe_broadcast(latest.select("product_id"))
+    touched = current.join(keys, "product_id", "left_semi").withColumn("in_batch", F.lit(0))
+    both = touched.unionByName(latest.withColumn("in_batch", F.lit(1)))
+    newest = latest_by_key(both, ["product_id"], ["snapshot_day", "in_batch"]).drop("in_batch")
+    return current.join(keys, "product_id", "left_anti").unionByName(newest)
 
 
 def run_catalog_current(spark: SparkSession, snapshots: DataFrame, table_dir: str, version: int) -> DataFrame:
-    """Merge the snapshots newer than the stored current table into it.
+    """Merge snapshots into the stored current table, late files and second files included.
 
     Each merge writes a new version folder (``v=<n>``) and reads the previous one, so a
     failed merge never damages the stored table. Returns the new version as stored.
@@ -110,10 +114,6 @@ def run_catalog_current(spark: SparkSession, snapshots: DataFrame, table_dir: st
     if version > 1 and path_exists(spark, prev_path):
         current = spark.read.schema(CURRENT_SCHEMA).parquet(prev_path)
     batch = clean_snapshot_rows(snapshots).select(*PRODUCT_COLUMNS, "snapshot_day")
-    if current is not None:
-        latest = current.agg(F.max("snapshot_day")).first()[0]
-        if latest is not None:
-            batch = batch.filter(F.col("snapshot_day") > F.lit(latest))
     path = f"{table_dir}/v={version}"
     parquet_sink(merge_snapshots(current, batch), path)
     return spark.read.schema(CURRENT_SCHEMA).parquet(path)

@@ -13,6 +13,17 @@ def write_csv_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return read_csv_report(spark, path, df.schema)
 
 
+def write_row_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the CSV file of single rows at ``path`` and return the rows unchanged.
+
+    CSV cannot tell an empty text from a missing one, so the rows are kept and returned as
+    Parquet in the folder ``<path>-rows`` beside it.
+    """
+    stored = write_parquet_table(spark, df, f"{path}-rows")
+    csv_sink(stored, path)
+    return stored
+
+
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV report written by ``write_csv_report`` under its schema."""
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)

@@ -61,7 +61,7 @@ def _telecom_params(current_mark: dt.date) -> list[Param]:
     return [
         Param("watermark_date", current_mark, J.as_date, "date"),
         Param("processing_strategy", "incremental", J.as_string, "string"),
-        Param("lookback_days", 0, J.as_integer, "int", numeric=True),
+        Param("lookback_days", 0, J.as_padded_integer, "int", numeric=True),
     ]
 
 

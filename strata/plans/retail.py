@@ -16,7 +16,7 @@ from strata.functions import is_missing, normalized_label, without_nan
 from strata.operators.clean import dedup_rows, fill_constants, split_repeats
 from strata.operators.metrics import group_count, group_sum, top_n
 from strata.operators.transform import derive_product, filter_positive
-from strata.plans.common import write_csv_report
+from strata.plans.common import write_csv_report, write_row_report
 from strata.sources.tables import read_table
 from strata.sources.workspace import new_run_dir
 
@@ -86,8 +86,8 @@ def top_customers(clean: DataFrame, n: int = 20) -> DataFrame:
 
 def rejected_orders(orders: DataFrame) -> DataFrame:
     """Every row the cleaning removes, with ``reason``: 'duplicate' for copies beyond the
-    first, then 'missing_price' or 'non_positive_price' for the remaining rows."""
-    firsts, repeats = split_repeats(orders)
+    first (NaN counts as missing), then 'missing_price' or 'non_positive_price' for the remaining rows."""
+    firsts, repeats = split_repeats(without_nan(orders))
     dup = repeats.withColumn("reason", F.lit("duplicate"))
     price = F.col("price")
     bad = firsts.withColumn(
@@ -102,7 +102,7 @@ def run_retail_reports(spark: SparkSession, orders: DataFrame, out_dir: str, **p
     return {
         "revenue": write_csv_report(spark, revenue_by_category(clean), f"{out_dir}/revenue"),
         "daily_sales": write_csv_report(spark, daily_order_counts(clean), f"{out_dir}/daily_sales"),
-        "rejected": write_csv_report(spark, rejected_orders(orders), f"{out_dir}/rejected"),
+        "rejected": write_row_report(spark, rejected_orders(orders), f"{out_dir}/rejected"),
     }
 
 
@@ -127,7 +127,7 @@ def retail_daily_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 def retail_rejected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine table: every removed order row with its reason, written as CSV."""
     out = new_run_dir(spark, "retail-reports")
-    return write_csv_report(spark, rejected_orders(_orders(spark, tables_dir)), f"{out}/rejected")
+    return write_row_report(spark, rejected_orders(_orders(spark, tables_dir)), f"{out}/rejected")
 
 
 def retail_revenue_by_normalized_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,3 +197,17 @@ REVENUE_BY_NORMALIZED_CATEGORY_SQL = _CLEAN_ORDERS + """
 SELECT lower(trim(category)) AS category, COUNT(*) AS orders, SUM(price * quantity) AS revenue
 FROM c WHERE category IS NOT NULL GROUP BY 1
 """
+
+
+def retail_custom_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category with missing quantities as 2, missing prices as 9.99, and returns
+    and free items counted."""
+    orders = clean_orders(_orders(spark, tables_dir), quantity_fill=2, price_fill=9.99, drop_non_positive=False)
+    return revenue_by_category(orders)
+
+
+# Revenue per category over distinct orders with chosen fills and no price filter.
+REVENUE_WITH_CUSTOM_FILLS_SQL = """
+SELECT category, sum(coalesce(price, 9.99) * coalesce(quantity, 2)) AS total
+FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY category
+"""

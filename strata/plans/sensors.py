@@ -275,19 +275,19 @@ def sensor_watermark_after_run(spark: SparkSession, tables_dir: str) -> DataFram
 def sensor_region_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert counts per region over a full run from the initial mark (all readings)."""
     run = _run(spark, tables_dir, INITIAL_MARK)
-    return region_alerts(read_alerts(spark, run))
+    return region_alerts(read_alerts(spark, run) if run.wrote else spark.createDataFrame([], ALERT_SCHEMA))
 
 
 def sensor_silver_field_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One field's silver readings, read from its partition only."""
     run = _run(spark, tables_dir, INITIAL_MARK, ("bronze", "silver"))
-    return read_silver(spark, run.paths["silver"], LOOKUP_FIELD)
+    return read_silver(spark, run.paths["silver"], LOOKUP_FIELD) if run.wrote else spark.createDataFrame([], READING_SCHEMA)
 
 
 def sensor_silver_field_lookup_f00010(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The silver lookup for a second, sparsely reported field."""
     run = _run(spark, tables_dir, INITIAL_MARK, ("bronze", "silver"))
-    return read_silver(spark, run.paths["silver"], SPARSE_LOOKUP_FIELD)
+    return read_silver(spark, run.paths["silver"], SPARSE_LOOKUP_FIELD) if run.wrote else spark.createDataFrame([], READING_SCHEMA)
 
 
 def sensor_daily_field_means(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -279,18 +279,18 @@ def telecom_incremental_rerun_marks(spark: SparkSession, tables_dir: str) -> Dat
 def telecom_full_reload_caller_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The caller summary of a full reload over all call history."""
     work = new_run_dir(spark, "telecom")
-    run_incremental(spark, _calls(spark, tables_dir), work, strategy="full_reload", initial_mark=TEST_MARK)
-    return read_summary(spark, work)
+    report = run_incremental(spark, _calls(spark, tables_dir), work, strategy="full_reload", initial_mark=TEST_MARK)
+    return read_summary(spark, work) if report.wrote_output else spark.createDataFrame([], SUMMARY_SCHEMA)
 
 
 def telecom_lookback_caller_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The caller summary of a look-back run ending at a given day."""
     work = new_run_dir(spark, "telecom")
-    run_incremental(
+    report = run_incremental(
         spark, _calls(spark, tables_dir), work, strategy="lookback", lookback_days=LOOKBACK_DAYS,
         as_of=LOOKBACK_AS_OF, initial_mark=TEST_MARK,
     )
-    return read_summary(spark, work)
+    return read_summary(spark, work) if report.wrote_output else spark.createDataFrame([], SUMMARY_SCHEMA)
 
 
 def telecom_daily_file_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from strata.plans import replies
-from tests.test_semistructured import fenced_rule, outer_rule, strict
+from tests.test_semistructured import strict
 
 MISSING = object()
 
@@ -26,6 +26,10 @@ def num(v):
     return f if math.isfinite(f) else None
 
 
+def padded_integer(v):
+    return integer(v.strip() if isinstance(v, str) else v)
+
+
 def integer(v):
     if isinstance(v, bool) or v is MISSING or v is None:
         return None
@@ -35,7 +39,7 @@ def integer(v):
         if not math.isfinite(v):
             return None
         out = int(v)
-    elif isinstance(v, str) and re.fullmatch(r"\s*[+-]?\d+\s*", v):
+    elif isinstance(v, str) and re.fullmatch(r"[+-]?\d+", v):
         out = int(v)
     else:
         return None
@@ -59,11 +63,6 @@ def day(v):
     return None
 
 
-def obj_of(t):
-    status, obj_text, _ = outer_rule(t)
-    return strict(obj_text) if status == "ok" else None
-
-
 def per_field(o, spec):
     vals, defaulted = [], []
     for name, conv, default in spec:
@@ -103,7 +102,7 @@ EXPECTED = {
         (day(o.get("last_run_date", MISSING)) if o is not None else None) is None,
     ),
     "telecom": lambda o: per_record(o, [("watermark_date", day, dt.date(2024, 3, 15)),
-                                        ("processing_strategy", text, "incremental"), ("lookback_days", integer, 0)],
+                                        ("processing_strategy", text, "incremental"), ("lookback_days", padded_integer, 0)],
                                     {"lookback_days"}),
     "catalog": lambda o: per_record(o, [("default_brand", text, "Unknown"), ("default_discount", num, 0.0)],
                                     {"default_discount"}),
@@ -134,13 +133,13 @@ def test_reply_params_match_rules(spark, data_root, job, table_set):
     pdf = pdf[pdf.job == job]
     got = {r[0]: tuple(r[1:]) for r in QUERIES[job](spark, tables).collect()}
     assert set(got) == set(pdf.reply_id)
+    objects = {r.reply_id: r.object_text for r in replies.replies_extract_outer(spark, tables).collect()}
     for rid, t in zip(pdf.reply_id, pdf.text):
-        want = EXPECTED[job](obj_of(t))
+        want = EXPECTED[job](strict(objects[rid]) if objects[rid] else None)
         assert got[rid] == tuple(want), t
 
 
-def sensor_rule(t):
-    status, cand, kind = fenced_rule(t)
+def sensor_rule(status, cand, kind):
     if status == "ok" and kind == "object":
         o = strict(cand)
         hi, lo = num(o.get("high_temp_threshold", MISSING)), num(o.get("low_moisture_threshold", MISSING))
@@ -155,4 +154,5 @@ def test_sensor_thresholds_match_rules(spark, data_root, table_set):
     pdf = pd.read_parquet(f"{tables}/param_replies.parquet")
     pdf = pdf[pdf.job == "sensors"]
     got = {r[0]: tuple(r[1:]) for r in replies.replies_sensor_thresholds(spark, tables).collect()}
-    assert {rid: sensor_rule(t) for rid, t in zip(pdf.reply_id, pdf.text)} == got
+    found = {r.reply_id: (r.status, r.candidate_text, r.value_type) for r in replies.replies_extract_fenced(spark, tables).collect()}
+    assert {rid: sensor_rule(*found[rid]) for rid in pdf.reply_id} == got

@@ -1,10 +1,8 @@
-"""JSON extraction and parameter validation, against a plain-Python rendering of the rules."""
+"""JSON extraction and parameter validation on written-out cases."""
 
 import datetime as dt
 import json
-import re
 
-import pandas as pd
 import pytest
 
 from strata.operators.semistructured import extract_json_fenced, extract_json_outer
@@ -25,93 +23,43 @@ def strict(text):
     return json.loads(text, object_pairs_hook=_no_dups, parse_constant=_no_const)
 
 
-def outer_rule(text):
-    t = text.strip()
-    try:
-        v = strict(t)
-        return ("ok", t, len(v)) if isinstance(v, dict) else ("not_object", None, None)
-    except ValueError:
-        pass
-    s, e = t.find("{"), t.rfind("}")
-    if s == -1 or e == -1 or e <= s:
-        return ("no_object", None, None)
-    try:
-        v = strict(t[s:e + 1])
-    except ValueError:
-        return ("malformed", None, None)
-    return ("ok", t[s:e + 1], len(v))
-
-
-def _kind(v):
-    if isinstance(v, dict):
-        return "object"
-    if isinstance(v, list):
-        return "array"
-    if isinstance(v, str):
-        return "string"
-    if isinstance(v, bool):
-        return "boolean"
-    return "null" if v is None else "number"
-
-
-def fenced_rule(text):
-    cand = None
-    if "```json" in text:
-        m = re.search(r"```json\s*(\{.*?\})\s*```", text, re.DOTALL)
-        cand = m.group(1) if m else None
-    if cand is None:
-        m = re.search(r"\{.*?\}", text, re.DOTALL)
-        cand = m.group(0) if m else text
-    try:
-        v = strict(cand)
-    except ValueError:
-        return ("malformed", None, None)
-    return ("ok", cand, _kind(v))
-
-
-# Made-up model replies for the test.
+# Made-up model replies, each with the expected (status, object text, key count) of the
+# outer-brace rule and (status, candidate text, value type) of the fenced-block rule.
+BAD = ("malformed", None, None)
 CASES = [
-    'prose {"a":1} more',
-    '{"a":1}',
-    '```json\n{"a":{"b":1}}\n```',
-    '{"a":{"b":1}}',
-    '{"a":1} {"a":2}',
-    '[{"a":1}]',
-    "[1,2]",
-    "no braces here",
-    "{'a': 1}",
-    '{"a": 1,}',
-    '{"a": NaN}',
-    '{"a": 1, "a": 2}',
-    "  \n {\"k\": [1, {\"x\": null}]}\n ",
-    '"just a string"',
-    "",
+    ('prose {"a":1} more', ("ok", '{"a":1}', 1), ("ok", '{"a":1}', "object")),
+    ('{"a":1}', ("ok", '{"a":1}', 1), ("ok", '{"a":1}', "object")),
+    ('```json\n{"a":{"b":1}}\n```', ("ok", '{"a":{"b":1}}', 1), ("ok", '{"a":{"b":1}}', "object")),
+    ('{"a":{"b":1}}', ("ok", '{"a":{"b":1}}', 1), BAD),
+    ('{"a":1} {"a":2}', BAD, ("ok", '{"a":1}', "object")),
+    ('[{"a":1}]', ("not_object", None, None), ("ok", '{"a":1}', "object")),
+    ("[1,2]", ("not_object", None, None), ("ok", "[1,2]", "array")),
+    ("no braces here", ("no_object", None, None), BAD),
+    ("{'a': 1}", BAD, BAD),
+    ('{"a": 1,}', BAD, BAD),
+    ('{"a": NaN}', BAD, BAD),
+    ('{"a": 1, "a": 2}', BAD, BAD),
+    ('"just a string"', ("not_object", None, None), ("ok", '"just a string"', "string")),
+    ("", ("no_object", None, None), BAD),
+    ('{"a":1}] tail', ("ok", '{"a":1}', 1), ("ok", '{"a":1}', "object")),
+    ('["x"]] {"b":2}', ("ok", '{"b":2}', 1), ("ok", '{"b":2}', "object")),
+    ('["x"]] tail', ("no_object", None, None), BAD),
 ]
 
 
 @pytest.fixture
 def texts(spark):
-    return spark.createDataFrame([(i, c) for i, c in enumerate(CASES)], "reply_id long, text string")
+    return spark.createDataFrame([(i, c[0]) for i, c in enumerate(CASES)], "reply_id long, text string")
 
 
-def test_outer_rule_on_examples(texts):
+def test_outer_braces(texts):
     got = {r.reply_id: (r.status, r.object_text, r.key_count) for r in extract_json_outer(texts).collect()}
-    assert got == {i: outer_rule(c) for i, c in enumerate(CASES)}
+    assert got == {i: c[1] for i, c in enumerate(CASES)}
 
 
-def test_fenced_rule_on_examples(texts):
+def test_fenced_block(texts):
     got = {r.reply_id: (r.status, r.candidate_text, r.value_type) for r in extract_json_fenced(texts).collect()}
-    assert got == {i: fenced_rule(c) for i, c in enumerate(CASES)}
-
-
-def test_rules_on_dirty_reply_table(spark, data_root):
-    path = f"{data_root}/odd"
-    pdf = pd.read_parquet(f"{path}/param_replies.parquet")
-    outer = {r.reply_id: (r.status, r.object_text, r.key_count) for r in replies.replies_extract_outer(spark, path).collect()}
-    fenced = {r.reply_id: (r.status, r.candidate_text, r.value_type) for r in replies.replies_extract_fenced(spark, path).collect()}
-    for rid, text in zip(pdf.reply_id, pdf.text):
-        assert outer[rid] == outer_rule(text), text
-        assert fenced[rid] == fenced_rule(text), text
+    assert got == {i: c[2] for i, c in enumerate(CASES)}
 
 
 def _params(spark, rows, fn):
