@@ -100,7 +100,7 @@ class PieceEncoder:
     def _encode_new(self, pieces: list[str]) -> list[list[int]]:
         """Ids of pieces that start with their space; the other library adds that space itself."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        spaced = [i for i, p in enumerate(pieces) if p[0] == " "]
+        spaced = [i for i, p in enumerate(pieces) if p[0] == " " and p != " "]
         expected = self.reference.encode([pieces[i][1:] for i in spaced], num_threads=1)
         self.unlike.update(pieces[i] for i, ids in zip(spaced, expected) if ids != found[i])
         return found
