@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.storage import read_table, settle
-from strata.llm.word_tokens import PieceCache, text_groups
+from strata.llm.word_tokens import word_ids
 from strata.operators.combine import maybe_broadcast
 from strata.sources.workspace import new_run_dir
 
@@ -96,24 +96,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
         definition = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         os.environ.setdefault("RAYON_NUM_THREADS", "1")
-        model = Tokenizer.from_str(definition)
-        model.encode_special_tokens = True
-        cache = PieceCache(lambda words: [x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)])
+        known = word_ids(definition)
         end = np.array([end_id], dtype=np.uint32)
         names, found, size = [], [], 0
         for batch in batches:
-            doc_ids = iter(batch.column(0).to_pylist())
-            for group in text_groups(batch.column(1)):
-                words = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in group]
-                for ids in cache.ids(words):
-                    names.append(next(doc_ids)), found.append(np.concatenate([ids, end]))
-                    size += len(ids) + 1
-                    if size >= SEGMENT_TOKENS:
-                        yield _segment(names, found)
-                        names, found, size = [], [], 0
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                names.append(doc_id.as_py())
+                found.append(np.concatenate([known.of_text(text.as_py() or ""), end]))
+                size += len(found[-1])
+                if size >= SEGMENT_TOKENS:
+                    yield _segment(names, found)
+                    names, found, size = [], [], 0
         if names:
             yield _segment(names, found)
 

@@ -7,12 +7,18 @@ tokenizer call.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import json
+import re
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 CACHED_PIECES = 100_000
+CACHED_WORDS = 400_000
 LONGEST_CACHED = 40
 # Characters of text split into pieces at once, and pieces given to the tokenizer at once.
 CHARS_AT_ONCE = 500_000
@@ -54,3 +60,84 @@ class PieceCache:
         elif found:
             known = found | {p: known[p] for p in met if p in known}
         return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4") for pieces in texts]
+
+
+# Visible characters up to the end of Latin Extended-B: each is its own composed form.
+_LATIN = re.compile("[!-~\u00a1-\u024f]+")
+# Byte-level models write a byte that is a visible Latin-1 character as itself and number the
+# others from 256 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+def splitting_pattern(definition: dict) -> regex.Pattern | None:
+    """The pattern of the parts of a word, for byte-level tokenizers that lower the case first.
+
+    None for tokenizers whose definition has other steps.
+    """
+    steps = [x["type"] for x in (definition["normalizer"] or {}).get("normalizers", [])]
+    splits = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in splits] != ["Split", "ByteLevel"]:
+        return None
+    split, signs = splits
+    keeps_matches = split["behavior"] == "Removed" and split["invert"] and "Regex" in split["pattern"]
+    if not keeps_matches or signs["add_prefix_space"] or signs["use_regex"]:
+        return None
+    return regex.compile(split["pattern"]["Regex"])
+
+
+class PartIds(dict):
+    """Ids of parts of words as bytes, given by a byte-level model when a part is first met."""
+
+    def __init__(self, model) -> None:
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, part: str) -> bytes:
+        signs = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return _keep(self, part, [x.id for x in self.model.tokenize(signs)])
+
+
+class WordIds(dict):
+    """Ids of words without space, tab or line break as little-endian unsigned 32-bit bytes.
+
+    Most of a tokenizer's time goes into normalising and splitting. Where the definition
+    allows it, words of Latin letters are split here and only their parts, which repeat more
+    often than words do, go to the tokenizer's model. All other words take its usual way.
+    """
+
+    def __init__(self, definition: str) -> None:
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.pattern = splitting_pattern(json.loads(definition))
+        self.parts = PartIds(self.tokenizer.model)
+
+    def __missing__(self, word: str) -> bytes:
+        if self.pattern is None or not _LATIN.fullmatch(word):
+            return _keep(self, word, self.tokenizer.encode(word, add_special_tokens=False).ids)
+        ids = b"".join(map(self.parts.__getitem__, self.pattern.findall(word.lower())))
+        return _keep(self, word, ids)
+
+    def of_text(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u4")
+
+
+def _keep(known: dict[str, bytes], piece: str, ids: Sequence[int] | bytes) -> bytes:
+    """Store short pieces; a full store starts again."""
+    found = ids if isinstance(ids, bytes) else struct.pack(f"<{len(ids)}I", *ids)
+    if len(piece) <= LONGEST_CACHED:
+        if len(known) >= CACHED_WORDS:
+            known.clear()
+        known[piece] = found
+    return found
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """The ids of a tokenizer's words, which the tasks of one Python worker share."""
+    return WordIds(definition)

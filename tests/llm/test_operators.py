@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import fingerprints, language, mixing, near_duplicates, page_text, quality, sentence_pieces, token_files, toxicity, vector_search
+from strata.llm import fingerprints, language, mixing, near_duplicates, page_text, quality, sentence_pieces, token_files, toxicity, vector_search, word_tokens
 from strata.llm.learning import Sample
 
 DOCS = "doc_id long, text string, source string, doc_id_2 long"
@@ -81,6 +81,24 @@ def test_token_codes_give_any_range():
         assert (token_files.tokens_between(*packed, start, stop) == ids[start:stop]).all()
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("needs the tokenizer files")
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    whole = Tokenizer.from_str(definition)
+    whole.encode_special_tokens = True
+    pick = random.Random(9)
+    signs = "aZ'sdt019.,!-_ªº²¼ßÄéİŁǆɏ\u00ad\u00a0\u0085\x1c\x0b \n\t\r\u0301\u200bΣσж漢🙂"
+    texts = ["", "It's DON'T we'LL x's's", "<|endoftext|> a<|startoftext|>b", "ΑΣ e\u0301 É", "x" * 5000 + " y"]
+    texts += ["".join(pick.choices(signs, k=pick.randrange(60))) for _ in range(3000)] + [chr(c) + "a" + chr(c) for c in range(1, 0x600)]
+    known = word_tokens.WordIds(definition)
+    for text in texts:
+        assert known.of_text(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_pieces_restore_texts(docs):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("needs the tokenizer files")
