@@ -120,12 +120,14 @@ def read_summary(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def load_call_files(spark: SparkSession, paths: str | Sequence[str]) -> tuple[DataFrame, DataFrame, dt.date | None]:
     """Tolerant load of daily call files: good rows, the per-file audit, and the earliest
-    call date seen in skipped files (None when no file was skipped). Fails if all are bad."""
+    call date in skipped files. That date is None when no file was skipped and the epoch when
+    a skipped file has a line without a readable date. Fails if all files are bad."""
     rows, audit = csv_tolerant_scan(spark, paths, CALL_FILE_SCHEMA, track_min="call_date")
     audit = audit.cache()
     try:
         require_some_loaded(audit)
-        floor = audit.filter(F.col("status") == "skipped").agg(F.min("min_call_date")).first()[0]
+        earliest = F.when(F.col("has_unread"), F.lit(EPOCH)).otherwise(F.col("min_call_date"))
+        floor = audit.filter(F.col("status") == "skipped").agg(F.min(earliest)).first()[0]
         report = spark.createDataFrame(
             [tuple(r) for r in audit.select("file_name", "rows_loaded", "status").collect()],
             "file_name string, rows_loaded bigint, status string",
@@ -181,10 +183,13 @@ def replay_daily_deliveries(calls: DataFrame, start: dt.date = EPOCH) -> DataFra
     moves the mark to the slice's latest date. Rows delivered on earlier days can never
     be after the mark again, so the mark after day d is the running maximum of the
     latest call date delivered per day, and each day's slice is its own rows dated
-    after the previous mark. The per-day table (one row per delivery day) carries the
-    running maximum and is joined back to the calls.
+    after the previous mark. The calls are first added up per delivery day and call date;
+    everything after that works on this small table.
     """
-    per_day = calls.groupBy("file_date").agg(F.max("call_date").alias("day_max"))
+    dates = calls.groupBy("file_date", "call_date").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("duration")
+    )
+    per_day = dates.groupBy("file_date").agg(F.max("call_date").alias("day_max"))
     running = Window.orderBy("file_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marks = per_day.select(
         "file_date",
@@ -192,13 +197,13 @@ def replay_daily_deliveries(calls: DataFrame, start: dt.date = EPOCH) -> DataFra
     ).withColumn(
         "mark_before", F.coalesce(F.lag("mark_after").over(Window.orderBy("file_date")), F.lit(start))
     )
-    # One row per delivery day: adaptive execution broadcasts it once its real size is known.
-    joined = calls.join(marks, "file_date")
+    joined = dates.join(marks, "file_date")
     in_slice = F.col("call_date") > F.col("mark_before")
+    late = F.col("call_date") <= F.col("mark_before")
     return joined.groupBy("file_date").agg(
-        F.count_if(in_slice).alias("slice_rows"),
+        F.sum(F.when(in_slice, F.col("calls")).otherwise(0)).alias("slice_rows"),
         F.coalesce(F.sum(F.when(in_slice, F.col("duration"))), F.lit(0)).cast("bigint").alias("slice_duration"),
-        F.count_if(F.col("call_date") <= F.col("mark_before")).alias("late_rows"),
+        F.sum(F.when(late, F.col("calls")).otherwise(0)).alias("late_rows"),
         F.first("mark_after").alias("mark_after"),
     ).orderBy("file_date")
 

@@ -4,7 +4,8 @@
 * ``csv_series_scan`` reads a series of daily files whose headers drift over time: it finds
   every file's header with one Spark job, scans each distinct header separately and unions
   the scans by column name, so a column inserted mid-header never shifts values.
-* ``csv_tolerant_scan`` skips whole files that fail to parse and returns a per-file audit.
+* ``csv_tolerant_scan`` aligns files by name too, skips whole files that fail to parse and
+  returns a per-file audit.
 * Parquet layers are read with a declared schema (partition values such as ``"007"`` stay
   text) and written with ``overwrite``; partitioned writes rebalance first so one hot
   partition value does not land in a single task.
@@ -13,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +32,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
+# A value that does not fit its declared type stops the read; it never becomes null.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "mode": "PERMISSIVE",
+    "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -59,7 +62,8 @@ def csv_scan(
     schema: StructType | str | None = None,
     null_tokens: Sequence[str] = (),
 ) -> DataFrame:
-    """Read headed CSV. Empty fields are null; doubled quotes are understood.
+    """Read headed CSV. Empty fields are null; doubled quotes are understood. A value that
+    does not fit its type raises when its column is read.
 
     Types come from ``schema``; they are inferred only when it is omitted. Extra
     ``null_tokens`` (such as ``"N/A"``) are turned into null in string columns.
@@ -90,9 +94,24 @@ def csv_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         F.col("value"),
     )
     heads = first_block.groupBy("file_path").agg(F.min_by("value", "row_id").alias("value"))
-    return heads.select(
-        "file_path", F.split(F.regexp_replace("value", "^\ufeff|\r$", ""), ",").alias("header")
-    )
+    names = F.split(F.regexp_replace("value", "^\ufeff|\r$", ""), ",")
+    return heads.select("file_path", F.transform(names, lambda x: F.regexp_replace(x, '^"|"$', "")).alias("header"))
+
+
+def _files_by_header(
+    spark: SparkSession, paths: str | Sequence[str], declared: dict[str, DataType]
+) -> dict[tuple[str, ...], list[str]]:
+    """The files of each distinct header, in path order. Undeclared columns and no files raise."""
+    headers = csv_headers(spark, paths).collect()
+    if not headers:
+        raise FileNotFoundError(f"no CSV files match {paths!r}")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in sorted(headers, key=lambda r: r.file_path):
+        by_header.setdefault(tuple(row.header), []).append(row.file_path)
+    for name in (name for header in by_header for name in header):
+        if name not in declared:
+            raise ValueError(f"header column {name!r} has no declared type")
+    return by_header
 
 
 _NUMERIC_RANK = {ByteType: 1, ShortType: 2, IntegerType: 3, LongType: 4, FloatType: 5, DoubleType: 6}
@@ -129,23 +148,12 @@ def csv_series_scan(
     ``column_types`` declares the type of every column any file may carry. Each distinct
     header is scanned on its own with the matching sub-schema (never by position), the
     scans are unioned by name with nulls for absent columns, and the columns come out in
-    first-seen header order. Files must exist; a header naming an undeclared column raises.
+    first-seen header order. Files must exist; a header naming an undeclared column raises,
+    and so does a value that does not fit its column's type.
     """
     declared = {f.name: f.dataType for f in _as_struct(column_types).fields}
-    headers = csv_headers(spark, paths).collect()
-    if not headers:
-        raise FileNotFoundError(f"no CSV files match {paths!r}")
-    # The distinct headers (a handful per series) decide the scans; file lists stay per header.
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for row in sorted(headers, key=lambda r: r.file_path):
-        by_header.setdefault(tuple(row.header), []).append(row.file_path)
-    order: list[str] = []
-    for header in by_header:
-        for name in header:
-            if name not in declared:
-                raise ValueError(f"header column {name!r} has no declared type")
-            if name not in order:
-                order.append(name)
+    by_header = _files_by_header(spark, paths, declared)
+    order = list(dict.fromkeys(name for header in by_header for name in header))
     scans = []
     for header, files in by_header.items():
         st = StructType([StructField(n, declared[n], True) for n in header])
@@ -153,7 +161,6 @@ def csv_series_scan(
         if lineage_column:
             df = df.withColumn(lineage_column, F.col("_metadata.file_name"))
         scans.append(df)
-    union_schemas([s.schema for s in scans])  # fail up front on a type conflict
     out = scans[0]
     for s in scans[1:]:
         out = out.unionByName(s, allowMissingColumns=True)
@@ -164,39 +171,45 @@ def csv_series_scan(
 def csv_tolerant_scan(
     spark: SparkSession, paths: str | Sequence[str], schema: StructType | str, track_min: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files, skipping every file in which any line fails to parse.
+    """Read CSV files by column name, skipping every file in which any line fails to parse.
 
     Returns ``(rows, audit)``. ``rows`` holds the rows of good files only, with the source
-    ``file_name``; ``audit`` has one row per file: ``file_name``, ``rows_loaded`` (its line
-    count if good, 0 if bad) and ``status`` ('loaded' or 'skipped'). Raises when every
-    file is bad, so that a run cannot silently advance past data it never loaded.
+    ``file_name``; columns that a file lacks are null. ``audit`` has one row per file:
+    ``file_name``, ``rows_loaded`` (its line count if good, 0 if bad) and ``status``
+    ('loaded' or 'skipped'). With ``track_min`` it also has the column's smallest value and
+    ``has_unread``, true if a broken line gave no value for it. A header naming an undeclared
+    column raises.
     """
     st = _as_struct(schema)
     bad = "_corrupt_record"
     data_cols = [f.name for f in st.fields]
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("columnNameOfCorruptRecord", bad)
-        .schema(StructType(st.fields + [StructField(bad, StringType(), True)]))
-        .csv(list(paths) if not isinstance(paths, str) else paths)
-        .withColumn("file_name", F.col("_metadata.file_name"))
-    )
+    types = {f.name: f.dataType for f in st.fields}
+    scans = []
+    for header, files in _files_by_header(spark, paths, types).items():
+        fields = [StructField(n, types[n], True) for n in header] + [StructField(bad, StringType(), True)]
+        reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", bad)
+        columns = [F.col(n) if n in header else F.lit(None).cast(t).alias(n) for n, t in types.items()]
+        scans.append(reader.schema(StructType(fields)).csv(files).select(*columns, bad, "_metadata.file_name"))
+    raw = reduce(DataFrame.unionByName, scans)
     # CSV scans parse only referenced columns, so every data column is counted: that makes
     # Spark convert each field and flag the line when one fails.
     parsed_fields = F.least(*[F.count(c) for c in data_cols])
-    extra = [F.min(track_min).alias(f"min_{track_min}")] if track_min else []
+    extra = {}
+    if track_min:
+        unread = F.col(bad).isNotNull() & F.col(track_min).isNull()
+        extra = {f"min_{track_min}": F.min(track_min), "has_unread": F.count_if(unread) > 0}
     per_file = raw.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col(bad).isNotNull()).alias("bad_lines"),
         parsed_fields.alias("parsed_fields"),
-        *extra,
+        *[value.alias(name) for name, value in extra.items()],
     )
     good = (F.col("bad_lines") == 0) & (F.col("parsed_fields") >= 0)
     audit = per_file.select(
         "file_name",
         F.when(good, F.col("lines")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.when(good, F.lit("loaded")).otherwise(F.lit("skipped")).alias("status"),
-        *[F.col(f"min_{track_min}") for _ in extra],
+        *extra,
     )
     good_files = audit.filter(F.col("status") == "loaded").select("file_name")
     rows = raw.join(good_files, "file_name", "left_semi").select(*data_cols, "file_name")
