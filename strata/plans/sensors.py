@@ -30,7 +30,7 @@ from strata.operators.transform import classify_rules, filter_positive
 from strata.sources.files import csv_series_scan, parquet_merge_scan, parquet_sink, partitioned_sink
 from strata.sources.tables import read_table
 from strata.sources.workspace import new_run_dir
-from strata.streaming.summaries import AdditiveSummary, maintain_summary, parquet_stream
+from strata.streaming.summaries import AdditiveSummary, maintain_summary
 
 JOB = "sensor_alerts"
 READING_COLUMNS = ["sensor_id", "field_id", "temperature", "moisture", "humidity", "reading_ts"]
@@ -109,13 +109,11 @@ def field_summary_from_stream(
 ) -> DataFrame:
     """Bring the field summary up to date with every reading landed since the last call.
 
-    A stream over the landed bronze folders cleans, enriches (stream-static left join to
-    the field dimension) and labels each micro-batch, then folds per-field sums and counts
-    into the stored summary; means are derived when reading. No mark is applied, so late
-    readings count. Returns the summary as stored.
+    A stream over each landed folder cleans, enriches (stream-static left join to the field
+    dimension) and labels each micro-batch, then adds its per-field sums and counts to the
+    stored summary; means are derived when reading. No mark is applied, so late readings
+    count. A folder may be added later. Returns the whole summary.
     """
-    labelled = alerts(clean_readings(parquet_stream(spark, bronze_folders, READING_SCHEMA)), fields, high_temp,
-                      low_moisture)
     summary = AdditiveSummary(
         spark,
         f"{work_dir}/field_summary",
@@ -128,7 +126,13 @@ def field_summary_from_stream(
             "alert_events": F.when(F.col("alert") != "Normal", 1).otherwise(0).cast("bigint"),
         },
     )
-    maintain_summary(labelled, summary, f"{work_dir}/checkpoints/field_summary")
+    maintain_summary(
+        summary,
+        bronze_folders,
+        READING_SCHEMA,
+        f"{work_dir}/checkpoints/field_summary",
+        lambda readings: alerts(clean_readings(readings), fields, high_temp, low_moisture),
+    )
     stored = summary.read()
     if stored is None:
         return spark.createDataFrame([], SUMMARY_SCHEMA)

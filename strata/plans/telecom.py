@@ -33,7 +33,7 @@ from strata.plans.common import read_csv_report, write_csv_report
 from strata.sources.files import csv_sink, csv_tolerant_scan, require_some_loaded
 from strata.sources.tables import read_table
 from strata.sources.workspace import new_run_dir
-from strata.streaming.summaries import AdditiveSummary, maintain_summary, parquet_stream
+from strata.streaming.summaries import AdditiveSummary, maintain_summary
 
 JOB = "telecom_caller_summary"
 CALL_FILE_SCHEMA = "call_id bigint, caller bigint, callee bigint, duration bigint, call_date date"
@@ -155,9 +155,9 @@ LANDED_CALL_SCHEMA = CALL_FILE_SCHEMA + ", file_name string"
 def caller_summary_from_stream(spark: SparkSession, bronze_folders: Sequence[str], work_dir: str) -> DataFrame:
     """Bring the caller summary up to date with every call file landed since the last call.
 
-    A stream over the landed bronze table folds each micro-batch's per-caller totals into
-    the stored summary (see ``strata.streaming.AdditiveSummary``); late rows count because
-    no date mark is applied. Returns the summary as stored.
+    A stream over each landed folder adds every micro-batch's per-caller totals to the
+    stored summary (see ``strata.streaming.AdditiveSummary``); late rows count because no
+    date mark is applied. Returns the whole summary.
     """
     summary = AdditiveSummary(
         spark,
@@ -168,8 +168,7 @@ def caller_summary_from_stream(spark: SparkSession, bronze_folders: Sequence[str
             "call_count": F.when(F.col("call_id").isNotNull(), 1).otherwise(0).cast("bigint"),
         },
     )
-    stream = parquet_stream(spark, bronze_folders, LANDED_CALL_SCHEMA)
-    maintain_summary(stream, summary, f"{work_dir}/checkpoints/caller_summary")
+    maintain_summary(summary, bronze_folders, LANDED_CALL_SCHEMA, f"{work_dir}/checkpoints/caller_summary")
     stored = summary.read()
     if stored is None:
         return spark.createDataFrame([], SUMMARY_SCHEMA)

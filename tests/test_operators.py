@@ -146,7 +146,7 @@ def test_label_normalisation(spark):
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(-5, 40).map(float))), max_size=60))
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(-5, 40).map(float))), max_size=60))
 def test_exact_median_matches_statistics(spark, rows):
     import statistics
 
@@ -171,7 +171,9 @@ def test_exact_median_hot_group_is_split(spark):
 
     rows = [("hot", float(i % 997) + i / 1e6) for i in range(20000)] + [("cold", 1.0), ("cold", 4.0)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(8)
-    got = {r.g: r.median for r in exact_median(df, ["g"], "x", buckets=32).collect()}
+    medians = exact_median(df, ["g"], "x", buckets=32)
+    assert medians._jdf.queryExecution().optimizedPlan().toString().count("percentile_approx(") == 1
+    got = {r.g: r.median for r in medians.collect()}
     assert got["cold"] == 2.5
     assert got["hot"] == pytest.approx(statistics.median([x for g, x in rows if g == "hot"]))
 

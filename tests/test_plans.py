@@ -78,7 +78,7 @@ def test_summary_stream_keeps_no_state(spark, tmp_path):
     folder = str(tmp_path / "bronze")
     spark.createDataFrame([], sensors.READING_SCHEMA).write.parquet(folder)
     fields = spark.createDataFrame([("F1", "Farm", "North")], sensors.FIELD_SCHEMA)
-    stream = sensors.alerts(sensors.clean_readings(parquet_stream(spark, [folder], sensors.READING_SCHEMA)), fields)
+    stream = sensors.alerts(sensors.clean_readings(parquet_stream(spark, folder, sensors.READING_SCHEMA)), fields)
     assert stream.isStreaming
     plan = plan_of(stream)
     assert "StateStore" not in plan and "Aggregate" not in plan

@@ -72,13 +72,31 @@ def test_additive_summary_is_idempotent_per_batch(spark, tmp_path):
     summary = AdditiveSummary(spark, str(tmp_path / "s"), ["k"], {"n": F.lit(1).cast("bigint"), "total": F.col("v")})
     b0 = spark.createDataFrame([("a", 1.0), ("b", 2.0), (None, 5.0)], "k string, v double")
     b1 = spark.createDataFrame([("a", 3.0)], "k string, v double")
-    summary.merge_batch(b0, 0)
-    summary.merge_batch(b1, 1)
-    summary.merge_batch(b1, 1)  # a replay after a failure rebuilds the same version
+    assert summary.read() is None
+    summary.add_batch(b0, 0)
+    summary.add_batch(b1, 1)
+    summary.add_batch(b1, 1)  # a replay after a failure replaces the same sums
     got = {r.k: (r.n, r.total) for r in summary.read().collect()}
     assert got == {"a": (2, 4.0), "b": (1, 2.0), None: (1, 5.0)}
 
 
+def test_new_header_version_joins_a_running_summary(spark, tmp_path):
+    from strata.plans import sensors
+
+    fields = spark.createDataFrame([("F1", "Farm", "North")], sensors.FIELD_SCHEMA)
+    old, new, work = str(tmp_path / "bronze/version=1"), str(tmp_path / "bronze/version=2"), str(tmp_path / "work")
+    columns = "sensor_id bigint, field_id string, temperature double, moisture double"
+    first = spark.createDataFrame([(1, "F1", 30.0, 60.0), (2, "F2", 40.0, 50.0)], columns)
+    first.selectExpr("*", "timestamp'2024-01-01' AS reading_ts").write.parquet(old)
+    sensors.field_summary_from_stream(spark, [old], fields, work)
+    second = spark.createDataFrame([(1, "F1", 36.0, 20.0, 8.0)], columns + ", humidity double")
+    second.selectExpr("*", "timestamp'2024-02-20' AS reading_ts").write.parquet(new)
+    got = sensors.field_summary_from_stream(spark, [old, new], fields, work)
+    rows = first.unionByName(second, allowMissingColumns=True).selectExpr("*", "timestamp'2024-01-01' AS reading_ts")
+    want = sensors.field_summary(sensors.alerts(sensors.clean_readings(rows), fields))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
 def test_maintained_summary_equals_batch_after_restart(spark, tmp_path):
     from strata.plans import telecom
 
