@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import read_table
-from strata.llm.word_tokens import PieceCache, text_groups
+from strata.llm.word_tokens import CACHED_WORDS, PieceCache, text_groups
 
 METASPACE = "▁"
 UNIGRAM, BPE = 1, 2
@@ -111,10 +112,18 @@ class PieceEncoder:
             found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             expected = self.reference.encode(texts, num_threads=1)
             return [np.array(x, dtype=np.uint32) for x in found], [a == b for a, b in zip(found, expected)]
+        if len(self.unlike) > CACHED_WORDS:
+            self.unlike, self.cache = set(), PieceCache(self._encode_new)
         pieces = [_PIECE.findall(" " + text) if text else [] for text in texts]
         return self.cache.ids(pieces), [not self.unlike or self.unlike.isdisjoint(p) for p in pieces]
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(model: bytes) -> PieceEncoder:
+    """The encoder of a model, which the tasks of one Python worker share."""
+    return PieceEncoder(model)
+
+
 def _piece_bytes(model: bytes) -> list[bytes]:
     """What every id stands for in a decoded text."""
     from sentencepiece import sentencepiece_model_pb2
@@ -147,7 +156,7 @@ def encode_texts(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
     @F.arrow_udf("struct<ids: array<int>, n_pieces: long, agrees: boolean, restored: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        encoder, pieces = PieceEncoder(model), _piece_bytes(model)
+        encoder, pieces = piece_encoder(model), _piece_bytes(model)
         for batch in batches:
             lists, lengths, agrees, restored = [], [], [], []
             for texts in text_groups(batch):

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-CACHED_PIECES = 100_000
 CACHED_WORDS = 400_000
 LONGEST_CACHED = 40
 # Characters of text split into pieces at once, and pieces given to the tokenizer at once.
@@ -40,11 +39,14 @@ def text_groups(texts: pa.Array) -> Iterator[list[str]]:
 
 
 class PieceCache:
-    """Ids of pieces as little-endian unsigned 32-bit bytes; ``encode`` gives ids per piece."""
+    """Ids of pieces as little-endian unsigned 32-bit bytes; ``encode`` gives ids per piece.
+
+    Short pieces stay known; a full store starts again with those of the texts at hand.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
         self.encode = encode
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
 
     def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The ids of every text, given as its pieces in order."""
@@ -55,11 +57,14 @@ class PieceCache:
         for i in range(0, len(new), PIECES_AT_ONCE):
             part = new[i : i + PIECES_AT_ONCE]
             found.update((p, np.array(x, dtype="<u4").tobytes()) for p, x in zip(part, self.encode(part)))
-        if found and len(known) + len(found) <= CACHED_PIECES and max(map(len, new)) <= LONGEST_CACHED:
-            known.update(found)
-        elif found:
-            known = found | {p: known[p] for p in met if p in known}
-        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4") for pieces in texts]
+        if len(known) + len(found) > CACHED_WORDS:
+            known = self.known = {p: known[p] for p in met if p in known}
+        known.update(found)
+        result = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4") for pieces in texts]
+        for piece in found:
+            if len(piece) > LONGEST_CACHED:
+                del known[piece]
+        return result
 
 
 # Visible characters up to the end of Latin Extended-B: each is its own composed form.

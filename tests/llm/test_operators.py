@@ -99,6 +99,19 @@ def test_word_ids_equal_those_of_whole_texts():
         assert known.of_text(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_long_pieces_leave_short_ones_known():
+    asked = []
+
+    def lengths(pieces):
+        asked.extend(pieces)
+        return [[len(p)] for p in pieces]
+
+    cache = word_tokens.PieceCache(lengths)
+    for _ in range(2):
+        assert [x.tolist() for x in cache.ids([["ab", "x" * 99, "ab"], []])] == [[2, 99, 2], []]
+    assert sorted(asked) == ["ab", "x" * 99, "x" * 99]
+
+
 def test_pieces_restore_texts(docs):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("needs the tokenizer files")
