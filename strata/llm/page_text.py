@@ -2,10 +2,9 @@
 
 Pages of one host share a template. A few pages of each host are parsed into trees of block
 elements and aligned by simple tree matching. Nodes that carry the same text on nearly all
-aligned pages belong to the template; the part of the tree that holds the varying text is
-where the host keeps its articles. Every page is then read with the wrapper of its host:
-blocks under that part are kept, template text and regions with another role (menus,
-footers, adverts, comments and the like, told by element names and class words) are not.
+aligned pages belong to the template. Every page is then read with the wrapper of its host:
+template text and regions with another role (menus, footers, adverts, comments and the like,
+told by element names and class words) go, and all other blocks stay, wherever they stand.
 """
 
 from __future__ import annotations
@@ -167,7 +166,7 @@ def _flat(pairs: list) -> Iterator[tuple[Node, Node]]:
 
 
 def induce(pages: list[str], most_children: int = 60) -> dict:
-    """The wrapper of a host: where its articles are, and the fixed texts of its template.
+    """The wrapper of a host: the fixed texts of its template.
 
     Pages with the same text count once. With fewer than three different pages nothing is
     known to be fixed.
@@ -188,32 +187,19 @@ def induce(pages: list[str], most_children: int = 60) -> dict:
                 same[id(a)] += a.text == b.text
         few = 0.9 * (len(orders) - 1)
         fixed = [[n.path, n.text] for n in first if n.text and not n.aside and met[id(n)] >= few and same[id(n)] >= few]
-    known = {tuple(x) for x in fixed}
-    mass: Counter = Counter()
-    for order in orders:
-        for node in order:
-            if not node.aside and (node.path, node.text) not in known:
-                steps = node.path.split("/")
-                for depth in range(1, len(steps) + 1):
-                    mass["/".join(steps[:depth])] += len(node.text)
-    enough = 0.95 * mass[""]
-    places = [path for path, size in mass.items() if size >= enough and size and path.rpartition("/")[2].partition(".")[0] not in ("p", "li")]
-    return {"place": max(places, key=len, default=""), "fixed": fixed}
+    return {"fixed": fixed}
 
 
 def main_text(page: str | None, wrapper: dict) -> str:
     """The article of a page: its blocks in page order, two line breaks apart.
 
-    Where the page has nothing at the wrapper's place, all blocks that are not beside the
-    article are taken. A null page gives an empty text.
+    A null page gives an empty text.
     """
     if not page:
         return ""
-    place, fixed = wrapper["place"], {tuple(x) for x in wrapper["fixed"]}
+    fixed = {tuple(x) for x in wrapper["fixed"]}
     blocks = [(n.path, n.text) for n in parse(page) if not n.aside]
-    blocks = [(path, text) for path, text in blocks if text and (path, text) not in fixed]
-    inside = [text for path, text in blocks if path == place or path.startswith(place + "/")]
-    return "\n\n".join(inside or [text for _, text in blocks])
+    return "\n\n".join(text for path, text in blocks if text and (path, text) not in fixed)
 
 
 def extract_pages(pages: DataFrame, per_host: int = PAGES_PER_HOST) -> DataFrame:
@@ -237,7 +223,7 @@ def extract_pages(pages: DataFrame, per_host: int = PAGES_PER_HOST) -> DataFrame
 
     @F.arrow_udf("string")
     def read(page: pa.Array, wrapper: pa.Array) -> pa.Array:
-        known: dict[str | None, dict] = {None: {"place": "", "fixed": []}}
+        known: dict[str | None, dict] = {None: {"fixed": []}}
         out = []
         for text, rules in zip(page, wrapper):
             rules = rules.as_py()

@@ -144,6 +144,13 @@ def test_page_text_keeps_only_the_article():
     assert page_text.main_text(None, wrapper) == "" and page_text.main_text("plain", wrapper) == "plain"
 
 
+def test_page_text_keeps_titles_outside_the_text_element():
+    pages = [f'<main><h1>Title {i}</h1><div class="text"><p>{" ".join(words(150, i))}</p></div><table><tr><td>{i}</table></main>' for i in range(4)]
+    wrapper = page_text.induce(pages)
+    for i, page in enumerate(pages):
+        assert page_text.main_text(page, wrapper) == f"Title {i}\n\n{' '.join(words(150, i))}\n\n{i}"
+
+
 def _sample(texts, labels, extract):
     found = [np.unique(extract(np.frombuffer(t.encode(), np.uint8)), return_counts=True) for t in texts]
     starts = np.concatenate(([0], np.cumsum([len(f) for f, _ in found])))
