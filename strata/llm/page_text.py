@@ -1,8 +1,8 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template. A few pages of each host are parsed into trees of block
-elements and aligned by simple tree matching. Nodes that carry the same text on nearly all
-aligned pages belong to the template. Every page is then read with the wrapper of its host:
+elements. A text that nearly all of these pages carry at the same place, told by the path of
+elements above it, belongs to the template. Every page is then read with the wrapper of its host:
 template text and regions with another role (menus, footers, adverts, comments and the like,
 told by element names and class words) go, and all other blocks stay, wherever they stand.
 """
@@ -13,7 +13,6 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -49,13 +48,12 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 @dataclass
 class Node:
-    """A block element with its own text and the blocks inside it."""
+    """A block element with its own text."""
 
     label: str
     path: str
     aside: bool
     pieces: list[str] = field(default_factory=list)
-    children: list[Node] = field(default_factory=list)
 
     @property
     def text(self) -> str:
@@ -126,7 +124,6 @@ def parse(page: str) -> list[Node]:
         parent = stack[-1][1]
         label, beside = _role(tag, attributes, articles > 0)
         node = Node(label, f"{parent.path}/{label}", parent.aside or beside)
-        parent.children.append(node)
         order.append(node)
         stack.append((tag, node))
         articles += tag in ("article", "main")
@@ -135,59 +132,28 @@ def parse(page: str) -> list[Node]:
 
 def _continued(node: Node, order: list[Node]) -> Node:
     """A block of its own for text that follows an inner block."""
-    rest = Node(node.label, node.path, node.aside, children=node.children)
+    rest = Node(node.label, node.path, node.aside)
     order.append(rest)
     return rest
 
 
-def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest order-preserving match of equally labelled nodes."""
-    if a.label != b.label:
-        return 0, []
-    width = len(b.children)
-    best: list[tuple[int, list]] = [(0, [])] * (width + 1)
-    for child in a.children:
-        row = [(0, [])]
-        for j in range(width):
-            size, pairs = align(child, b.children[j])
-            row.append(max(best[j + 1], row[j], (best[j][0] + size, [best[j][1], pairs]), key=lambda x: x[0]))
-        best = row
-    return best[width][0] + 1, [(a, b), best[width][1]]
-
-
-def _flat(pairs: list) -> Iterator[tuple[Node, Node]]:
-    todo = [pairs]
-    while todo:
-        item = todo.pop()
-        if isinstance(item, tuple):
-            yield item
-        else:
-            todo.extend(item)
-
-
-def induce(pages: list[str], most_children: int = 60) -> dict:
+def blocks_of(page: str) -> list[tuple[str, str]]:
+    """Element path and text of every block that is not beside the article, in page order."""
+    return [(n.path, text) for n in parse(page) if not n.aside and (text := n.text)]
+
+
+def induce(pages: list[str]) -> dict:
     """The wrapper of a host: the fixed texts of its template.
 
+    A text is fixed if at least nine of ten pages have it in an element of the same path.
     Pages with the same text count once. With fewer than three different pages nothing is
     known to be fixed.
     """
-    trees = {}
-    for page in pages:
-        order = parse(page)
-        trees.setdefault("\n".join(n.text for n in order if not n.aside), order)
-    orders = [trees[k] for k in sorted(trees)]
-    fixed: list[list[str]] = []
-    if len(orders) >= 3:
-        first, same, met = orders[0], Counter(), Counter()
-        for node in (n for order in orders for n in order):
-            del node.children[most_children:]
-        for other in orders[1:]:
-            for a, b in _flat(align(first[0], other[0])[1]):
-                met[id(a)] += 1
-                same[id(a)] += a.text == b.text
-        few = 0.9 * (len(orders) - 1)
-        fixed = [[n.path, n.text] for n in first if n.text and not n.aside and met[id(n)] >= few and same[id(n)] >= few]
-    return {"fixed": fixed}
+    different = {tuple(blocks_of(page)) for page in pages}
+    if len(different) < 3:
+        return {"fixed": []}
+    met = Counter(block for blocks in different for block in set(blocks))
+    return {"fixed": sorted(list(block) for block, n in met.items() if n >= 0.9 * len(different))}
 
 
 def main_text(page: str | None, wrapper: dict) -> str:
@@ -198,8 +164,7 @@ def main_text(page: str | None, wrapper: dict) -> str:
     if not page:
         return ""
     fixed = {tuple(x) for x in wrapper["fixed"]}
-    blocks = [(n.path, n.text) for n in parse(page) if not n.aside]
-    return "\n\n".join(text for path, text in blocks if text and (path, text) not in fixed)
+    return "\n\n".join(text for path, text in blocks_of(page) if (path, text) not in fixed)
 
 
 def extract_pages(pages: DataFrame, per_host: int = PAGES_PER_HOST) -> DataFrame:

@@ -151,6 +151,14 @@ def test_page_text_keeps_titles_outside_the_text_element():
         assert page_text.main_text(page, wrapper) == f"Title {i}\n\n{' '.join(words(150, i))}\n\n{i}"
 
 
+def test_page_text_learns_template_text_after_many_blocks():
+    articles = ["".join(f"<p>{' '.join(words(9, 100 * i + k))}</p>" for k in range(90 if i else 2)) for i in range(5)]
+    pages = [f"<body><h1>Title {i}</h1>{text}<div>All rights reserved</div></body>" for i, text in enumerate(articles)]
+    wrapper = page_text.induce(pages)
+    assert all("rights" not in page_text.main_text(page, wrapper) for page in pages)
+    assert [page_text.main_text(page, wrapper).count("\n\n") for page in pages] == [2, 90, 90, 90, 90]
+
+
 def _sample(texts, labels, extract):
     found = [np.unique(extract(np.frombuffer(t.encode(), np.uint8)), return_counts=True) for t in texts]
     starts = np.concatenate(([0], np.cumsum([len(f) for f, _ in found])))
