@@ -1,28 +1,37 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. A few pages of each host are parsed into trees of block
-elements. A text that nearly all of these pages carry at the same place, told by the path of
-elements above it, belongs to the template. Every page is then read with the wrapper of its host:
-template text and regions with another role (menus, footers, adverts, comments and the like,
-told by element names and class words) go, and all other blocks stay, wherever they stand.
+Pages of one host share a template. A text that nearly all different pages of a host carry at
+the same place, told by the path of elements above it, belongs to the template. Pages that have
+most of their text in common are copies of one article; together they count as one page, so
+what an article keeps from version to version is not taken for the template. Template text and
+regions with another role (menus, footers, adverts, comments and the like, told by element names
+and class words) go, and all other blocks stay, wherever they stand.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
-from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from strata.llm.storage import read_table, settle
 from strata.operators.combine import maybe_broadcast
 
 PAGES_PER_HOST = 12
+# Least number of different pages that tell a template, and the weight of one of them.
+LEAST_PAGES = 3
+ONE_PAGE = 1 << 20
+# Stands for the page itself among the keys of its blocks.
+PAGE_KEY = 0
+# Low bits of a sentence key that hold the length of the sentence.
+LENGTH_MASK = 0xFFF
 
 # Elements that start a block of text of their own.
 BLOCKS = frozenset(
@@ -43,6 +52,7 @@ KEEPS = frozenset("html body main article".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.DOTALL)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -142,62 +152,84 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
     return [(n.path, text) for n in parse(page) if not n.aside and (text := n.text)]
 
 
-def induce(pages: list[str]) -> dict:
-    """The wrapper of a host: the fixed texts of its template.
+def _key(text: str) -> int:
+    return int.from_bytes(xxhash.xxh3_64_digest(text.encode("utf-8", "surrogatepass")), "big", signed=True)
 
-    A text is fixed if at least nine of ten pages have it in an element of the same path.
-    Pages with the same text count once. With fewer than three different pages nothing is
-    known to be fixed.
-    """
-    different = {tuple(blocks_of(page)) for page in pages}
-    if len(different) < 3:
-        return {"fixed": []}
-    met = Counter(block for blocks in different for block in set(blocks))
-    return {"fixed": sorted(list(block) for block, n in met.items() if n >= 0.9 * len(different))}
+
+def block_key(path: str, text: str) -> int:
+    """Number of a text at its place in the page."""
+    return _key(f"{path}\n{text}")
 
 
-def main_text(page: str | None, wrapper: dict) -> str:
+def main_text(page: str | None, fixed: Set[int] = frozenset()) -> str:
     """The article of a page: its blocks in page order, two line breaks apart.
 
-    A null page gives an empty text.
+    ``fixed`` holds the block keys of the template. A null page gives an empty text.
     """
     if not page:
         return ""
-    fixed = {tuple(x) for x in wrapper["fixed"]}
-    return "\n\n".join(text for path, text in blocks_of(page) if (path, text) not in fixed)
+    return "\n\n".join(text for path, text in blocks_of(page) if not fixed or block_key(path, text) not in fixed)
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _block_keys(page: pa.Array) -> pa.Array:
+    """The different blocks of each page, and the page itself."""
+    return pa.array([[PAGE_KEY, *{block_key(*block) for block in blocks_of(x.as_py())}] for x in page], pa.list_(pa.int64()))
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _sentence_keys(page: pa.Array) -> pa.Array:
+    """The different sentences of each page, with their lengths in the low bits."""
+    found = []
+    for x in page:
+        sentences = {part for _, text in blocks_of(x.as_py()) for part in _SENTENCE_END.split(text) if part}
+        found.append([_key(part) & ~LENGTH_MASK | min(len(part), LENGTH_MASK) for part in sentences])
+    return pa.array(found, pa.list_(pa.int64()))
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """``host, fixed``: the block keys of each host's template, from all rows of ``host, html``.
+
+    A page weighs one over the number of pages that share the sentence in the middle of its
+    text, sentences ordered by that number; so a group of near copies weighs as much as one
+    page. A text is fixed if the pages that carry it have nine tenths of the host's weight.
+    Hosts that weigh less than three pages have no row. Where a template outweighs the
+    articles, its pages look like near copies and keep it.
+    """
+    pages = pages.where("html is not null")
+    sentences = pages.select("host", F.explode(_sentence_keys("html")).alias("sentence"))
+    shared = settle(sentences.groupBy("host", "sentence").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    numbered = pages.select("host", F.monotonically_increasing_id().alias("page"), _block_keys("html").alias("blocks"), _sentence_keys("html").alias("sentences"))
+    parts = numbered.select("host", "page", "blocks", F.posexplode("sentences").alias("place", "sentence"))
+    parts = parts.withColumn("blocks", F.when(F.col("place") == 0, F.col("blocks"))).join(maybe_broadcast(shared), ["host", "sentence"], "left")
+    middle = F.percentile(F.coalesce("n", F.lit(1)), 0.5, F.col("sentence").bitwiseAND(F.lit(LENGTH_MASK)))
+    weighed = parts.groupBy("host", "page").agg(F.max("blocks").alias("blocks"), F.floor(ONE_PAGE / middle).alias("weight"))
+    carried = weighed.select("host", "weight", F.explode("blocks").alias("block")).groupBy("host", "block").agg(F.sum("weight").alias("weight"))
+    carried = settle(carried.where(F.col("weight") * 10 >= 9 * LEAST_PAGES * ONE_PAGE))
+    hosts = carried.where((F.col("block") == PAGE_KEY) & (F.col("weight") >= LEAST_PAGES * ONE_PAGE)).select("host", F.col("weight").alias("whole"))
+    fixed = carried.where(F.col("block") != PAGE_KEY).join(hosts, "host").where(F.col("weight") * 10 >= F.col("whole") * 9)
+    return fixed.groupBy("host").agg(F.collect_list("block").alias("fixed"))
 
 
 def extract_pages(pages: DataFrame, per_host: int = PAGES_PER_HOST) -> DataFrame:
     """``page_id, url, text, n_chars`` for every page, whole pages in and whole articles out.
 
-    Wrappers are learned from about ``per_host`` pages of each host, drawn by a hash of the
-    address. Pages without an address share one wrapper.
+    Templates are learned from about ``per_host`` pages of each host, drawn by a hash of the
+    address. Pages without an address count as one host.
     """
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1))
-    placed = pages.withColumn("host", host)
+    placed = pages.withColumn("host", F.xxhash64(host))
     counts = settle(placed.groupBy("host").agg(F.count(F.lit(1)).alias("n")))
     drawn = F.pmod(F.xxhash64("url", "page_id"), F.lit(1_000_003)) / 1_000_003.0
-    sample = placed.join(maybe_broadcast(counts), "host").where(F.col("html").isNotNull() & (drawn * F.col("n") < per_host))
-
-    def learn(group: pa.Table) -> pa.Table:
-        wrapper = json.dumps(induce(sorted(group["html"].to_pylist())))
-        return pa.table({"host": group["host"].slice(0, 1), "wrapper": pa.array([wrapper])})
-
-    wrappers = settle(sample.select("host", "html").groupBy("host").applyInArrow(learn, "host string, wrapper string"))
+    sample = placed.join(maybe_broadcast(counts), "host").where(drawn * F.col("n") < per_host)
+    templates = settle(template_texts(sample.select("host", "html")))
 
     @F.arrow_udf("string")
-    def read(page: pa.Array, wrapper: pa.Array) -> pa.Array:
-        known: dict[str | None, dict] = {None: {"fixed": []}}
-        out = []
-        for text, rules in zip(page, wrapper):
-            rules = rules.as_py()
-            if rules not in known:
-                known[rules] = json.loads(rules)
-            out.append(main_text(text.as_py(), known[rules]))
-        return pa.array(out, pa.string())
-
-    found = placed.join(maybe_broadcast(wrappers), "host", "left").withColumn("text", read("html", "wrapper"))
+    def read(page: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array([main_text(x.as_py(), frozenset(keys.as_py() or ())) for x, keys in zip(page, fixed)], pa.string())
+
+    found = placed.join(maybe_broadcast(templates), "host", "left").withColumn("text", read("html", "fixed"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 

@@ -133,30 +133,42 @@ def test_search_equals_brute_force(spark):
     assert got == want
 
 
-def test_page_text_keeps_only_the_article():
+def articles(spark, pages):
+    """Texts of pages of one host, in their order."""
+    rows = spark.createDataFrame([(i, f"https://a.example/{i}", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in page_text.extract_pages(rows).orderBy("page_id").collect()]
+
+
+def test_page_text_keeps_only_the_article(spark):
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a>Home</a></nav>"
         '<div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>One<br>two <b>three<p>Four'
         '<div class="comments"><p>First!</p></div></article><aside>Side</aside><footer>Foot</footer>'
     )
-    wrapper = page_text.induce([page])
-    assert page_text.main_text(page, wrapper) == "A & B\n\nOne two three\n\nFour"
-    assert page_text.main_text(None, wrapper) == "" and page_text.main_text("plain", wrapper) == "plain"
+    assert page_text.main_text(page) == "A & B\n\nOne two three\n\nFour"
+    assert page_text.main_text(None) == "" and page_text.main_text("plain") == "plain"
+    assert articles(spark, [page, None, "plain"]) == ["A & B\n\nOne two three\n\nFour", "", "plain"]
 
 
-def test_page_text_keeps_titles_outside_the_text_element():
+def test_page_text_keeps_titles_outside_the_text_element(spark):
     pages = [f'<main><h1>Title {i}</h1><div class="text"><p>{" ".join(words(150, i))}</p></div><table><tr><td>{i}</table></main>' for i in range(4)]
-    wrapper = page_text.induce(pages)
-    for i, page in enumerate(pages):
-        assert page_text.main_text(page, wrapper) == f"Title {i}\n\n{' '.join(words(150, i))}\n\n{i}"
+    assert articles(spark, pages) == [f"Title {i}\n\n{' '.join(words(150, i))}\n\n{i}" for i in range(4)]
+
+
+def test_page_text_learns_template_text_after_many_blocks(spark):
+    texts = [[f"Title {i}", *(" ".join(words(9, 100 * i + k)) for k in range(90 if i else 2))] for i in range(5)]
+    pages = ["<body><p>" + "<p>".join(text) + "<div>All rights reserved</div></body>" for text in texts]
+    assert articles(spark, pages) == ["\n\n".join(text) for text in texts]
 
 
-def test_page_text_learns_template_text_after_many_blocks():
-    articles = ["".join(f"<p>{' '.join(words(9, 100 * i + k))}</p>" for k in range(90 if i else 2)) for i in range(5)]
-    pages = [f"<body><h1>Title {i}</h1>{text}<div>All rights reserved</div></body>" for i, text in enumerate(articles)]
-    wrapper = page_text.induce(pages)
-    assert all("rights" not in page_text.main_text(page, wrapper) for page in pages)
-    assert [page_text.main_text(page, wrapper).count("\n\n") for page in pages] == [2, 90, 90, 90, 90]
+def test_page_text_keeps_what_near_copies_share(spark):
+    story = [" ".join(words(20, k)) + "." for k in range(6)]
+    versions = [[*story[:2], f"Version {i} {story[2]}", *story[3:]] for i in range(9)]
+    page = lambda text: "<body><p>" + "<p>".join(text) + "<div>All rights reserved</div></body>"
+    legal = "\n\nAll rights reserved"
+    assert articles(spark, map(page, versions)) == ["\n\n".join(text) + legal for text in versions]
+    others = [[" ".join(words(30, 50 + i))] for i in range(3)]
+    assert articles(spark, map(page, versions + others)) == ["\n\n".join(text) for text in versions + others]
 
 
 def _sample(texts, labels, extract):
