@@ -24,7 +24,6 @@ from pyspark.sql.types import ArrayType, LongType
 from strata.llm.storage import read_table, settle
 from strata.operators.combine import maybe_broadcast
 
-PAGES_PER_HOST = 12
 # Least number of different pages that tell a template, and the weight of one of them.
 LEAST_PAGES = 3
 ONE_PAGE = 1 << 20
@@ -211,19 +210,16 @@ def template_texts(pages: DataFrame) -> DataFrame:
     return fixed.groupBy("host").agg(F.collect_list("block").alias("fixed"))
 
 
-def extract_pages(pages: DataFrame, per_host: int = PAGES_PER_HOST) -> DataFrame:
+def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every page, whole pages in and whole articles out.
 
-    Templates are learned from about ``per_host`` pages of each host, drawn by a hash of the
-    address. Pages without an address count as one host.
+    Templates are learned from all pages of each host. Pages without an address count as one
+    host.
     """
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1))
     placed = pages.withColumn("host", F.xxhash64(host))
-    counts = settle(placed.groupBy("host").agg(F.count(F.lit(1)).alias("n")))
-    drawn = F.pmod(F.xxhash64("url", "page_id"), F.lit(1_000_003)) / 1_000_003.0
-    sample = placed.join(maybe_broadcast(counts), "host").where(drawn * F.col("n") < per_host)
-    templates = settle(template_texts(sample.select("host", "html")))
+    templates = settle(template_texts(placed.select("host", "html")))
 
     @F.arrow_udf("string")
     def read(page: pa.Array, fixed: pa.Array) -> pa.Array:

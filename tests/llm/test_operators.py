@@ -171,6 +171,14 @@ def test_page_text_keeps_what_near_copies_share(spark):
     assert articles(spark, map(page, versions + others)) == ["\n\n".join(text) for text in versions + others]
 
 
+def test_page_text_learns_from_all_pages(spark):
+    # Even notes stand on 91 of 100 pages, odd ones on 89; a small draw of pages can't tell them apart.
+    notes = [[k for k in range(20) if (i + 5 * k) % 100 < 91 - 2 * (k % 2)] for i in range(200)]
+    texts = [" ".join(words(40, i)) for i in range(200)]
+    pages = [f"<body><p>{text}</p>" + "".join(f"<div>N{k}</div>" for k in found) for text, found in zip(texts, notes)]
+    assert articles(spark, pages) == ["\n\n".join([text, *(f"N{k}" for k in found if k % 2)]) for text, found in zip(texts, notes)]
+
+
 def _sample(texts, labels, extract):
     found = [np.unique(extract(np.frombuffer(t.encode(), np.uint8)), return_counts=True) for t in texts]
     starts = np.concatenate(([0], np.cumsum([len(f) for f, _ in found])))
