@@ -72,10 +72,26 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, most:
     )
 
 
+def with_unnamed_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``unnamed_row``, which tells the rows without an id apart (with an id: 0)."""
+    unnamed = docs.where("doc_id is null")
+    if unnamed.isEmpty():
+        return docs.withColumn("unnamed_row", F.lit(0).cast("long"))
+    numbered = settle(unnamed.withColumn("unnamed_row", F.monotonically_increasing_id()))
+    return docs.where("doc_id is not null").withColumn("unnamed_row", F.lit(0).cast("long")).unionByName(numbered)
+
+
+def _with_taken(rows: DataFrame, taken: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined to what the mix takes of each, rows without an id included."""
+    taken = taken.withColumnsRenamed({"doc_id": "taken_id", "unnamed_row": "taken_row"})
+    same = rows["doc_id"].eqNullSafe(taken["taken_id"]) & (rows["unnamed_row"] == taken["taken_row"])
+    return rows.join(taken, same, how).drop("taken_id", "taken_row")
+
+
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size`` with the number of words of every whole text (null: 0)."""
+    """``doc_id, unnamed_row, source, size`` with the number of words of every whole text (null: 0)."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"))
+    return docs.select(F.col("doc_id").cast("long"), "unnamed_row", F.col("source").cast("string"), size.alias("size"))
 
 
 def _drawn_slots(spark: SparkSession, sources: DataFrame) -> DataFrame:
@@ -108,12 +124,15 @@ def _drawn_slots(spark: SparkSession, sources: DataFrame) -> DataFrame:
 def taken_spans(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """The mix as spans of documents, and the documents with their sizes and targets.
 
-    ``docs`` needs ``doc_id, text, source``, one row per id. A span row has ``shard``,
-    ``round`` (how often the source was gone through before), ``doc_id``, ``first_word``
+    ``docs`` needs ``doc_id, text, source``, one row per id; rows without an id are told apart
+    by ``unnamed_row``, which is added where it is missing. A span row has ``shard``, ``round``
+    (how often the source was gone through before), ``doc_id``, ``unnamed_row``, ``first_word``
     and ``n_words``. Documents without words take no part. Weights follow ``source_targets``.
     """
     spark = docs.sparkSession
-    order = [F.col("source").asc_nulls_last(), F.col("doc_id").asc_nulls_last()]
+    if "unnamed_row" not in docs.columns:
+        docs = with_unnamed_rows(docs)
+    order = [F.col("source").asc_nulls_last(), F.col("doc_id").asc_nulls_last(), F.col("unnamed_row")]
     placed = running_start(settle(sized_documents(docs)), order, "size")
     totals = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("start").alias("source_start"))
     blocks = F.ceil(F.col("source_size") / block_words)
@@ -124,7 +143,7 @@ def taken_spans(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words
     )
     documents = settle(
         placed.alias("d").join(maybe_broadcast(sources).alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-        .select("doc_id", "size", "source_size", "target", "source_number", (F.col("start") - F.col("source_start")).alias("start"))
+        .select("doc_id", "unnamed_row", "size", "source_size", "target", "source_number", (F.col("start") - F.col("source_start")).alias("start"))
     )
     whole = "decimal(38,0)"
     turn = F.floor(F.col("slot") / F.col("blocks"))
@@ -140,8 +159,8 @@ def taken_spans(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words
         "block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))
     )
     low, high = F.greatest("start", F.col("block") * block_words), F.least(end, (F.col("block") + 1) * block_words)
-    parts = parts.select("source_number", "block", "doc_id", (low - F.col("start")).alias("first_word"), (high - low).alias("n_words"))
-    spans = chosen.join(parts, ["source_number", "block"]).select("shard", "round", "doc_id", "first_word", "n_words")
+    parts = parts.select("source_number", "block", "doc_id", "unnamed_row", (low - F.col("start")).alias("first_word"), (high - low).alias("n_words"))
+    spans = chosen.join(parts, ["source_number", "block"]).select("shard", "round", "doc_id", "unnamed_row", "first_word", "n_words")
     return spans, documents
 
 
@@ -149,8 +168,8 @@ def mix_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many of its words the mix of all documents takes, repeats counted."""
     docs = one_row_per_id(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
     spans, documents = taken_spans(docs)
-    taken = spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return documents.join(taken, "doc_id", "left").select(
+    taken = spans.groupBy("doc_id", "unnamed_row").agg(F.sum("n_words").alias("taken"))
+    return _with_taken(documents, taken, "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 
@@ -162,19 +181,20 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
     words with the white space before them. ``n_chars`` is counted anew; a document that the
     mix does not take is gone.
     """
-    docs = one_row_per_id(docs)
+    columns = docs.dtypes
+    docs = with_unnamed_rows(one_row_per_id(docs))
     spans, _ = taken_spans(docs, weights)
-    pieces = spans.groupBy("doc_id", "round").agg(
+    pieces = spans.groupBy("doc_id", "unnamed_row", "round").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("pieces"), F.sum("n_words").alias("n")
     )
     words = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
     cut = F.array_join(
         F.flatten(F.transform("pieces", lambda p: F.slice(F.col("words"), (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")))), ""
     )
-    joined = docs.join(pieces, "doc_id").withColumn("words", words)
+    joined = _with_taken(docs, pieces, "inner").withColumn("words", words)
     text = F.when(F.size("words") == F.col("n"), F.col("text")).otherwise(cut)
     mixed = joined.withColumn("text", text)
-    return mixed.select(*[F.char_length("text").cast(t).alias(c) if c == "n_chars" else F.col(c) for c, t in docs.dtypes])
+    return mixed.select(*[F.char_length("text").cast(t).alias(c) if c == "n_chars" else F.col(c) for c, t in columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

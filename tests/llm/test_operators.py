@@ -61,6 +61,14 @@ def test_mix_follows_targets(docs):
         assert abs(got - target) <= 0.05 * target + 12
 
 
+def test_mix_keeps_documents_without_an_id(spark, tmp_path):
+    texts = [" ".join(words(64, i)) for i in range(6)]
+    rows = spark.createDataFrame([(i if i > 2 else None, text, "a") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    assert sorted(r.text for r in mixing.mixed_texts(rows).collect()) == sorted(texts)
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    assert [r.taken for r in mixing.mix_summary(spark, str(tmp_path)).collect()] == [64] * 6
+
+
 def test_fingerprint_likeness(docs):
     rows = fingerprints.with_hashes(docs.where("doc_id in (1, 2, 43, 44, 20)"), "text", "h")
     pairs = rows.alias("a").join(rows.alias("b"), F.col("a.doc_id") < F.col("b.doc_id"))
