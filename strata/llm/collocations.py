@@ -33,7 +33,7 @@ from strata.llm.texts import utf8_values
 
 # Text counted in one go by a task, and text whose grams make up one slice.
 GROUP_BYTES = 4 << 20
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 12 << 20
 # Splitters come from this share of the documents and every so many words of them. They
 # decide where a gram is counted, never what is counted.
 SPLITTER_SHARE = 0.02
@@ -75,14 +75,14 @@ def _ranked(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct words in byte order and, for every word, its place among them from 1 on."""
     coded = words.dictionary_encode()
     order = pc.sort_indices(coded.dictionary).to_numpy()
-    rank = np.empty(len(order), dtype=np.int64)
+    rank = np.empty(len(order), dtype=np.int32)
     rank[order] = np.arange(1, len(order) + 1)
     return coded.dictionary.take(pa.array(order)), rank[coded.indices.to_numpy()]
 
 
 def _grams(ranks: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     """For every word its rank and those of the two words after it; 0 past the end of the piece."""
-    grams = np.zeros((3, len(ranks)), dtype=np.int64)
+    grams = np.zeros((3, len(ranks)), dtype=np.int32)
     grams[0] = ranks
     for k in (1, 2):
         same = pieces[k:] == pieces[:-k]
@@ -99,7 +99,7 @@ def _firsts(*keys: np.ndarray) -> np.ndarray:
 
 def merge_streams(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The grams in prefix order, equal ones as one with their counts added up."""
-    pair = grams[0] << 32 | grams[1]
+    pair = grams[0].astype(np.int64) << 32 | grams[1]
     order = np.lexsort((grams[2], pair))
     grams, pair = grams[:, order], pair[order]
     begin = _firsts(pair, grams[2])
@@ -205,7 +205,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         lists = pc.split_pattern(table["words"].combine_chunks(), "\n")
         known, ranks = _ranked(lists.flatten())
-        ranks, ends = np.concatenate(([0], ranks)), lists.offsets.to_numpy()
+        ranks, ends = np.concatenate((np.zeros(1, np.int32), ranks)), lists.offsets.to_numpy()
         parts = []
         for data, size, begin in zip(table["grams"].to_pylist(), table["size"].to_pylist(), ends):
             *grams, counts = unpack(data, 4, size, "<u4").astype(np.int64)

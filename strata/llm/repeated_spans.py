@@ -32,16 +32,15 @@ from pyspark.sql import functions as F
 from strata.llm.packing import pack, unpack
 from strata.llm.storage import one_row_per_id, read_table, settle
 from strata.llm.texts import mix, utf8_values
-from strata.operators.combine import maybe_broadcast
 
 SPAN = 100
 GRAM = 32
 # Span starts looked at in one go; places in a block fit into PLACE_BITS.
 BLOCK = 1 << 18
 PLACE_BITS = np.uint64(20)
-# Text whose copies a task folds before they move, and suffixes that make up one bucket.
-FOLD_BYTES = 32 << 20
-BUCKET_ROWS = 2 << 20
+# Suffixes whose copies a task folds before they move, and suffixes that make up one bucket.
+FOLD_ROWS = 1 << 20
+BUCKET_ROWS = 1 << 20
 # Splitters come from this share of the documents and every so many of their suffixes. They
 # decide where suffixes are compared, never which.
 SPLITTER_SHARE = 0.02
@@ -155,22 +154,21 @@ def _bounds(rows: list[np.ndarray], cuts: list[tuple[int, int]]) -> list[int]:
     return [0, *inner, len(lead)]
 
 
-Finder = Callable[[pa.RecordBatch], Iterator[tuple[int, Rows]]]
+Finder = Callable[[pa.RecordBatch], Iterator[Rows]]
 
 
-def suffixes_of_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, Rows]]:
-    """The leading suffixes of ``doc_id, text`` rows, with the bytes each group came from."""
+def suffixes_of_texts(batch: pa.RecordBatch) -> Iterator[Rows]:
+    """The leading suffixes of ``doc_id, text`` rows."""
     ids, held, size, begin = batch.column(0).to_numpy(), [], 0, 0
     for number, data in enumerate(utf8_values(batch.column(1)), 1):
         held.append(data)
         size += len(data)
         if size >= BLOCK or number == batch.num_rows:
-            for rows in leading_suffixes(ids[begin:number], held):
-                yield min(size, BLOCK), rows
+            yield from leading_suffixes(ids[begin:number], held)
             held, size, begin = [], 0, number
 
 
-def spans_near_edges(batch: pa.RecordBatch) -> Iterator[tuple[int, Rows]]:
+def spans_near_edges(batch: pa.RecordBatch) -> Iterator[Rows]:
     """Every single span of ``doc_id, text, edges`` rows that lies within an edge."""
     lists = batch.column(2)
     edges = lists.flatten()
@@ -181,7 +179,7 @@ def spans_near_edges(batch: pa.RecordBatch) -> Iterator[tuple[int, Rows]]:
         a, sizes = start[begin:end], (stop - start)[begin:end] + 1
         place = np.arange(sizes.sum()) + np.repeat(a - np.cumsum(sizes) + sizes, sizes)
         numbers = span_numbers(gram_numbers(data), place)
-        yield len(data), (np.repeat(lead[begin:end], sizes).view(np.uint64), numbers, np.full(len(place), doc), place, place)
+        yield np.repeat(lead[begin:end], sizes).view(np.uint64), numbers, np.full(len(place), doc), place, place
         begin = end
 
 
@@ -208,10 +206,10 @@ def find_copies(docs: DataFrame, find: Finder, cuts: list[tuple[int, int]]) -> D
 
         held, size = [], 0
         for batch in batches:
-            for read, rows in find(batch):
+            for rows in find(batch):
                 held.append(rows)
-                size += read
-                if size >= FOLD_BYTES:
+                size += len(rows[0])
+                if size >= FOLD_ROWS:
                     yield fold(held)
                     held, size, turn = [], 0, turn + 1
         if held:
@@ -253,7 +251,7 @@ def text_splitters(docs: DataFrame) -> list[tuple[int, int]]:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, (lead, rest, *_) in suffixes_of_texts(batch):
+            for lead, rest, *_ in suffixes_of_texts(batch):
                 pair = [pa.array(c[::SPLITTER_STEP].view(np.int64)) for c in (lead, rest)]
                 yield pa.RecordBatch.from_arrays(pair, names=["lead", "rest"])
 
@@ -285,7 +283,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = settle(find_copies(docs, suffixes_of_texts, text_splitters(docs)))
     edges = found.where("not copied")
     near = edges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "lead")).alias("edges"))
-    closer = docs.join(maybe_broadcast(near), "doc_id").select("doc_id", "text", "edges")
+    closer = docs.join(near, "doc_id").select("doc_id", "text", "edges")
     more = find_copies(closer, spans_near_edges, edge_splitters(edges))
     copied = found.union(more).where("copied")
     return settle(copied.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs")))
@@ -319,7 +317,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    marked = docs.join(maybe_broadcast(repeated_spans(docs)), "doc_id", "left").select("doc_id", "text", "runs")
+    marked = docs.join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", "runs")
     return marked.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -92,9 +92,9 @@ def expected_repeats(rows):
         yield doc_id, len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), kept
 
 
-@pytest.mark.parametrize("bucket_rows, fold_bytes, block", [(2 << 20, 32 << 20, 1 << 18), (64, 2000, 500)])
-def test_repeats_equal_a_set_of_all_spans(docs, rows, monkeypatch, bucket_rows, fold_bytes, block):
-    for name, value in (("BUCKET_ROWS", bucket_rows), ("FOLD_BYTES", fold_bytes), ("BLOCK", block), ("SPLITTER_SHARE", 1.0), ("SPLITTER_STEP", 3)):
+@pytest.mark.parametrize("bucket_rows, fold_rows, block", [(1 << 20, 1 << 20, 1 << 18), (64, 50, 500)])
+def test_repeats_equal_a_set_of_all_spans(docs, rows, monkeypatch, bucket_rows, fold_rows, block):
+    for name, value in (("BUCKET_ROWS", bucket_rows), ("FOLD_ROWS", fold_rows), ("BLOCK", block), ("SPLITTER_SHARE", 1.0), ("SPLITTER_STEP", 3)):
         monkeypatch.setattr(repeated_spans, name, value)
     got = sorted(tuple(r) for r in repeated_spans.without_repeats(docs).collect())
     assert got == sorted(expected_repeats(rows))
