@@ -1,51 +1,70 @@
-"""Jobs driven by the latest validated model reply, against the same rules in plain Python
-and DuckDB."""
+"""Jobs driven by the newest validated model reply, on small tables with known answers.
+
+The replies are made up for the tests.
+"""
+
+import datetime as dt
 
-import pandas as pd
 import pytest
 
 from strata.plans import replies
-from tests.compare import mismatches
-from tests.test_reply_params import EXPECTED, obj_of, sensor_rule
-
-
-def _latest(tables_dir, job):
-    pdf = pd.read_parquet(f"{tables_dir}/param_replies.parquet")
-    pdf = pdf[pdf.job == job].sort_values(["received_at", "reply_id"])
-    return None if pdf.empty else pdf.iloc[-1].text
-
-
-@pytest.mark.parametrize("table_set", ["odd", "sf0.1"])
-def test_sensor_alerts_use_latest_reply_thresholds(spark, data_root, table_set):
-    tables = f"{data_root}/{table_set}"
-    text = _latest(tables, "sensors")
-    high, low, _ = sensor_rule(text) if text is not None else (35.0, 40.0, True)
-    sql = f"""
-    WITH s AS (
-      SELECT field_id,
-             COALESCE(CASE WHEN isnan(temperature) THEN NULL ELSE temperature END, 0) AS temperature,
-             COALESCE(CASE WHEN isnan(moisture) THEN NULL ELSE moisture END, 0) AS moisture
-      FROM sensor_readings)
-    SELECT field_id, CASE WHEN temperature > {high} THEN 'High Temp' WHEN moisture < {low} THEN 'Low Moisture'
-                          ELSE 'Normal' END AS alert, COUNT(*) AS readings
-    FROM s WHERE temperature > 0 GROUP BY 1, 2
-    """
-    assert mismatches(replies.sensor_reply_threshold_alert_counts(spark, tables), tables, sql) == []
-
-
-@pytest.mark.parametrize("table_set", ["odd", "sf0.1"])
-def test_retail_revenue_uses_latest_reply_params(spark, data_root, table_set):
-    tables = f"{data_root}/{table_set}"
-    text = _latest(tables, "retail")
-    qty, price, drop, _ = EXPECTED["retail"](obj_of(text)) if text is not None else (1.0, 0.0, True, [])
-    keep = "COALESCE(price, {p}) > 0".format(p=price) if drop else "TRUE"
-    sql = f"""
-    WITH o AS (
-      SELECT DISTINCT order_id, customer_id, product, category,
-             CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
-             CASE WHEN isnan(quantity) THEN NULL ELSE quantity END AS quantity, order_date
-      FROM shop_orders)
-    SELECT category, SUM(COALESCE(price, {price}) * COALESCE(quantity, {qty})) AS total
-    FROM o WHERE category IS NOT NULL AND {keep} GROUP BY category
-    """
-    assert mismatches(replies.retail_revenue_with_reply_params(spark, tables), tables, sql) == []
+from strata.sources.tables import RAW_SCHEMAS
+
+NOON = dt.datetime(2024, 3, 1, 12)
+
+
+def reply(reply_id, job, hour, text):
+    return reply_id, job, dt.datetime(2024, 3, 1, hour), text
+
+
+def tables(spark, folder, **rows):
+    for name, values in rows.items():
+        spark.createDataFrame(values, RAW_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "newest, expected",
+    [
+        ('```json\n{"high_temp_threshold": 30, "low_moisture_threshold": "15"}\n```', {"High Temp": 2, "Low Moisture": 1, "Normal": 1}),
+        ('{"high_temp_threshold": 30}', {"High Temp": 1, "Low Moisture": 2, "Normal": 1}),
+        ("no thresholds today", {"High Temp": 1, "Low Moisture": 2, "Normal": 1}),
+    ],
+)
+def test_sensor_alerts_use_thresholds_of_newest_reply(spark, tmp_path, newest, expected):
+    """A reply that lacks a threshold, or holds no object, gives both defaults: 35 and 40."""
+    measures = [(31.0, 50.0), (36.0, 10.0), (20.0, 14.0), (20.0, 39.0), (-3.0, 50.0), (None, 1.0)]
+    folder = tables(
+        spark, tmp_path,
+        sensor_readings=[(1, "F1", t, m, None, NOON, NOON.date()) for t, m in measures],
+        param_replies=[
+            reply(1, "sensors", 9, '{"high_temp_threshold": 1, "low_moisture_threshold": 1}'),
+            reply(2, "sensors", 11, newest),
+            reply(3, "retail", 12, '{"high_temp_threshold": 2, "low_moisture_threshold": 2}'),
+        ],
+    )
+    got = replies.sensor_reply_threshold_alert_counts(spark, folder).collect()
+    assert {r.alert: r.readings for r in got} == expected
+
+
+@pytest.mark.parametrize(
+    "newest, expected",
+    [
+        ('{"quantity_missing_fill": 2, "price_missing_fill": 5, "filter_non_positive_price": false}', {"toys": 10.0 * 2 + 5.0 * 3 - 4.0}),
+        ('Use {"quantity_missing_fill": 3} please', {"toys": 10.0 * 3}),
+        ('{"quantity_missing_fill": "many", "filter_non_positive_price": false}', {"toys": 10.0 * 1 + 0.0 * 3 - 4.0}),
+    ],
+)
+def test_retail_revenue_uses_params_of_newest_reply(spark, tmp_path, newest, expected):
+    """A field that is missing or unreadable takes its own default: 1, 0 and true."""
+    day = NOON.date()
+    folder = tables(
+        spark, tmp_path,
+        shop_orders=[
+            (1, 1, "ball", "toys", 10.0, None, day), (1, 1, "ball", "toys", 10.0, None, day),
+            (2, 1, "kite", "toys", None, 3.0, day), (3, 2, "kite", "toys", -4.0, 1.0, day),
+        ],
+        param_replies=[reply(5, "retail", 8, '{"quantity_missing_fill": 100}'), reply(4, "retail", 10, newest)],
+    )
+    got = replies.retail_revenue_with_reply_params(spark, folder).collect()
+    assert {r[0]: r[1] for r in got} == expected
