@@ -11,17 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     ByteType,
+    DataType,
     DateType,
+    FloatType,
+    IntegerType,
+    MapType,
     ShortType,
     StringType,
-    IntegerType,
-    FloatType,
+    StructType,
 )
 
 from strata.sources.files import union_schemas
@@ -40,15 +44,27 @@ def _fixed_width(dtype) -> int:
     return 8
 
 
+def _value_bytes(value: Column, dtype: DataType) -> Column:
+    """Bytes that one value takes; text, arrays and maps by their real length."""
+    if isinstance(dtype, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    if isinstance(dtype, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(dtype.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(dtype.valueType))
+    if isinstance(dtype, ArrayType):
+        if isinstance(dtype.elementType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            sizes = F.transform(value, lambda v: _value_bytes(v, dtype.elementType).cast("long"))
+            return F.coalesce(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0)) + 16
+        return F.coalesce(F.size(value), F.lit(0)) * _fixed_width(dtype.elementType) + 16
+    if isinstance(dtype, StructType):
+        return sum((_value_bytes(value.getField(f.name), f.dataType) for f in dtype.fields), F.lit(16))
+    return F.lit(_fixed_width(dtype) + 8)
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """Measured in-memory size of ``df``: rows times fixed-width columns plus text bytes."""
-    var = [f.name for f in df.schema.fields if isinstance(f.dataType, (StringType, BinaryType))]
-    fixed = sum(_fixed_width(f.dataType) + 8 for f in df.schema.fields if f.name not in var) + 16
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if var:
-        aggs.append(F.sum(sum((F.coalesce(F.octet_length(c), F.lit(0)) + 8 for c in var), F.lit(0))).alias("text"))
-    row = df.agg(*aggs).first()
-    return int(row["rows"]) * fixed + int((row["text"] if var else 0) or 0)
+    """Measured in-memory size of ``df``, the real length of text and arrays included."""
+    row_bytes = sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(16))
+    return int(df.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0)
 
 
 def maybe_broadcast(dim: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:

@@ -8,16 +8,11 @@ from strata.sources.files import CSV_OPTIONS, csv_sink, parquet_sink
 
 
 def write_csv_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV report at ``path`` with ``df`` and return the report as stored."""
-    csv_sink(df, path)
-    return read_csv_report(spark, path, df.schema)
+    """Replace the CSV report at ``path`` with ``df`` and return the rows unchanged.
 
-
-def write_row_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV file of single rows at ``path`` and return the rows unchanged.
-
-    CSV cannot tell an empty text from a missing one, so the rows are kept and returned as
-    Parquet in the folder ``<path>-rows`` beside it.
+    CSV cannot tell an empty text from a missing one, and a line break in a label splits its
+    line for simple readers. So the rows are kept and returned as Parquet in the folder
+    ``<path>-rows`` beside the report.
     """
     stored = write_parquet_table(spark, df, f"{path}-rows")
     csv_sink(stored, path)
@@ -25,7 +20,7 @@ def write_row_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
 
 
 def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV report written by ``write_csv_report`` under its schema."""
+    """Read a CSV report written by ``csv_sink`` under its schema."""
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 

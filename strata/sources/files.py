@@ -6,6 +6,8 @@
   the scans by column name, so a column inserted mid-header never shifts values.
 * ``csv_tolerant_scan`` aligns files by name too, skips whole files that fail to parse and
   returns a per-file audit.
+* ``csv_quarantine_scan`` skips single lines: those with a value that does not fit its column
+  come back as written, all others are typed.
 * Parquet layers are read with a declared schema (partition values such as ``"007"`` stay
   text) and written with ``overwrite``; partitioned writes rebalance first so one hot
   partition value does not land in a single task.
@@ -15,8 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -49,7 +52,6 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-
 def _as_struct(schema: StructType | str | None) -> StructType | None:
     if schema is None or isinstance(schema, StructType):
         return schema
@@ -99,9 +101,10 @@ def csv_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def _files_by_header(
-    spark: SparkSession, paths: str | Sequence[str], declared: dict[str, DataType]
+    spark: SparkSession, paths: str | Sequence[str], declared: dict[str, DataType] | None
 ) -> dict[tuple[str, ...], list[str]]:
-    """The files of each distinct header, in path order. Undeclared columns and no files raise."""
+    """The files of each distinct header, in path order, as URLs (see ``_paths``). No files raise,
+    and so do columns that ``declared`` lacks, if given."""
     headers = csv_headers(spark, paths).collect()
     if not headers:
         raise FileNotFoundError(f"no CSV files match {paths!r}")
@@ -109,11 +112,16 @@ def _files_by_header(
     for row in sorted(headers, key=lambda r: r.file_path):
         by_header.setdefault(tuple(row.header), []).append(row.file_path)
     for name in (name for header in by_header for name in header):
-        if name not in declared:
+        if declared is not None and name not in declared:
             raise ValueError(f"header column {name!r} has no declared type")
     return by_header
 
 
+def _paths(urls: Sequence[str]) -> list[str]:
+    """Files as readers take them: Spark's file metadata writes a space as ``%20``."""
+    return [unquote(url) for url in urls]
+
+
 _NUMERIC_RANK = {ByteType: 1, ShortType: 2, IntegerType: 3, LongType: 4, FloatType: 5, DoubleType: 6}
 
 
@@ -157,7 +165,7 @@ def csv_series_scan(
     scans = []
     for header, files in by_header.items():
         st = StructType([StructField(n, declared[n], True) for n in header])
-        df = csv_scan(spark, files, st)
+        df = csv_scan(spark, _paths(files), st)
         if lineage_column:
             df = df.withColumn(lineage_column, F.col("_metadata.file_name"))
         scans.append(df)
@@ -177,19 +185,20 @@ def csv_tolerant_scan(
     ``file_name``; columns that a file lacks are null. ``audit`` has one row per file:
     ``file_name``, ``rows_loaded`` (its line count if good, 0 if bad) and ``status``
     ('loaded' or 'skipped'). With ``track_min`` it also has the column's smallest value and
-    ``has_unread``, true if a broken line gave no value for it. A header naming an undeclared
-    column raises.
+    ``has_unread``, true if a broken line gave no value for it. A file without any line loads 0
+    rows. Columns that ``schema`` lacks are left out.
     """
     st = _as_struct(schema)
     bad = "_corrupt_record"
     data_cols = [f.name for f in st.fields]
     types = {f.name: f.dataType for f in st.fields}
     scans = []
-    for header, files in _files_by_header(spark, paths, types).items():
-        fields = [StructField(n, types[n], True) for n in header] + [StructField(bad, StringType(), True)]
+    by_header = _files_by_header(spark, paths, None)
+    for header, files in by_header.items():
+        fields = [StructField(n, types.get(n, StringType()), True) for n in header] + [StructField(bad, StringType(), True)]
         reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", bad)
         columns = [F.col(n) if n in header else F.lit(None).cast(t).alias(n) for n, t in types.items()]
-        scans.append(reader.schema(StructType(fields)).csv(files).select(*columns, bad, "_metadata.file_name"))
+        scans.append(reader.schema(StructType(fields)).csv(_paths(files)).select(*columns, bad, "_metadata.file_name"))
     raw = reduce(DataFrame.unionByName, scans)
     # CSV scans parse only referenced columns, so every data column is counted: that makes
     # Spark convert each field and flag the line when one fails.
@@ -204,6 +213,11 @@ def csv_tolerant_scan(
         parsed_fields.alias("parsed_fields"),
         *[value.alias(name) for name, value in extra.items()],
     )
+    listed = spark.createDataFrame([(path,) for files in by_header.values() for path in files], "file_path string")
+    names = listed.select(F.element_at(F.split("file_path", "/"), -1).alias("file_name"))
+    per_file = names.join(per_file, "file_name", "left").fillna(0, ["lines", "bad_lines", "parsed_fields"])
+    if track_min:
+        per_file = per_file.fillna(False, ["has_unread"])
     good = (F.col("bad_lines") == 0) & (F.col("parsed_fields") >= 0)
     audit = per_file.select(
         "file_name",
@@ -216,6 +230,41 @@ def csv_tolerant_scan(
     return rows, audit
 
 
+def csv_quarantine_scan(
+    spark: SparkSession, paths: str | Sequence[str], column_types: StructType | str
+) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files by column name and set apart every line that does not fit its columns.
+
+    Returns ``(rows, quarantine)``; each line is in one of them. ``rows`` is typed as
+    ``column_types`` declares, with the columns that the files have, in first-seen order.
+    ``quarantine`` holds whole lines as text: those columns as written, ``column_name`` and
+    ``bad_value`` for the first value that does not fit, and ``file_name``. A line with more or
+    fewer fields than its header has no ``column_name``; its ``bad_value`` is the line. Empty
+    fields are missing, not unreadable. A header naming an undeclared column raises.
+    """
+    types = {f.name: f.dataType for f in _as_struct(column_types).fields}
+    by_header = _files_by_header(spark, paths, types)
+    order = list(dict.fromkeys(name for header in by_header for name in header))
+    broken = "_corrupt_record"
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", broken)
+    scans = []
+    for header, files in by_header.items():
+        fields = [StructField(n, StringType(), True) for n in (*header, broken)]
+        scans.append(reader.schema(StructType(fields)).csv(_paths(files)).select("*", F.col("_metadata.file_name").alias("file_name")))
+    lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+
+    def fault(column: Column, value: Column) -> Column:
+        return F.struct(column.cast("string").alias("column_name"), value.alias("bad_value"))
+
+    unread = [
+        F.when(F.col(n).isNotNull() & F.col(n).try_cast(types[n]).isNull(), fault(F.lit(n), F.col(n))) for n in order
+    ]
+    torn = F.when(F.col(broken).isNotNull(), fault(F.lit(None), F.col(broken)))
+    judged = lines.withColumn("_fault", F.coalesce(torn, *unread))
+    rows = judged.where("_fault is null").select(*[F.col(n).try_cast(types[n]).alias(n) for n in order])
+    return rows, judged.where("_fault is not null").select(*order, "_fault.*", "file_name")
+
+
 def require_some_loaded(audit: DataFrame) -> None:
     """Raise when no file of a tolerant scan could be loaded."""
     if audit.filter(F.col("status") == "loaded").isEmpty():
