@@ -9,7 +9,7 @@ per account and normalised type, per account and day, and whole-table amount sta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import normalized_label, without_nan
@@ -62,6 +62,42 @@ def account_daily_totals(flagged: DataFrame) -> DataFrame:
     )
 
 
+CENTS = "decimal(28,2)"
+
+
+def daily_balances(flagged: DataFrame) -> DataFrame:
+    """Running balance per account and day with a credit or debit, from 0 on; sums are exact.
+
+    Each account is first reduced to one row a day, so the running sum of a busy account is short.
+    Transactions of any other type are left out.
+    """
+    kind, cents = normalized_label("transaction_type"), F.col("amount").cast(CENTS)
+    days = flagged.where(kind.isin("credit", "debit")).groupBy("account_id", "transaction_date").agg(
+        *[F.coalesce(F.sum(F.when(kind == k, cents)), F.lit(0)).cast(CENTS).alias(f"{k}s") for k in ("credit", "debit")]
+    )
+    so_far = Window.partitionBy("account_id").orderBy("transaction_date")
+    balance = F.sum(F.col("credits") - F.col("debits")).over(so_far).cast(CENTS)
+    return days.withColumn("closing_balance", balance)
+
+
+def unusual_transactions(txns: DataFrame, factor: int = 5, min_history: int = 5) -> DataFrame:
+    """Transactions above ``factor`` times the mean amount of their account on all earlier days.
+
+    The history is kept as one running count and sum per account and day, so no transaction is
+    compared with others. An account needs ``min_history`` earlier transactions. Exact repeats
+    count once, missing amounts not at all; amounts are taken to the cent and compared exactly.
+    """
+    known = dedup_rows(without_nan(txns)).where("amount is not null").withColumn("amount", F.col("amount").cast(CENTS))
+    day = ["account_id", "transaction_date"]
+    before = Window.partitionBy("account_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = known.groupBy(*day).agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum"))
+    history = days.select(*day, F.sum("_n").over(before).alias("history_count"), F.sum("_sum").over(before).alias("_total"))
+    judged = known.join(history.where(F.col("history_count") >= min_history), day)
+    unusual = judged.where(F.col("amount") * F.col("history_count") > factor * F.col("_total"))
+    mean = F.col("_total").cast("double") / F.col("history_count")
+    return unusual.select("transaction_id", *day, "amount", "history_count", mean.alias("history_mean"))
+
+
 def amount_stats(txns: DataFrame) -> DataFrame:
     """Whole-table amount statistics over all raw rows; NaN counts as missing."""
     s = global_stats(without_nan(txns, ["amount"]), "amount")
@@ -123,6 +159,16 @@ def banking_amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return amount_stats(_txns(spark, tables_dir))
 
 
+def banking_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running balance per account and day over all transactions."""
+    return daily_balances(flag_transactions(_txns(spark, tables_dir)))
+
+
+def banking_unusual_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions far above what their account moved before."""
+    return unusual_transactions(_txns(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 # Transactions with NaN as missing, exact repeats dropped, amount filled and flagged.
@@ -166,3 +212,32 @@ SELECT COUNT(*) AS row_total, COUNT(a) AS present, AVG(a) AS mean_amount, MEDIAN
        MIN(a) AS min_amount, MAX(a) AS max_amount
 FROM (SELECT CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM bank_txns)
 """
+
+DAILY_BALANCES_SQL = """
+WITH d AS (
+  SELECT DISTINCT transaction_id, account_id, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+         transaction_type, transaction_date
+  FROM bank_txns),
+t AS (
+  SELECT account_id, transaction_date, CAST(COALESCE(amount, 0) AS DECIMAL(28, 2)) AS amount,
+         lower(regexp_replace(transaction_type, '^\\s+|\\s+$', '', 'g')) AS kind
+  FROM d),
+s AS (
+  SELECT account_id, transaction_date, COALESCE(SUM(amount) FILTER (kind = 'credit'), 0) AS credits,
+         COALESCE(SUM(amount) FILTER (kind = 'debit'), 0) AS debits
+  FROM t WHERE kind IN ('credit', 'debit') GROUP BY 1, 2)
+SELECT *, SUM(credits - debits) OVER (PARTITION BY account_id ORDER BY transaction_date) AS closing_balance FROM s
+"""
+
+UNUSUAL_TRANSACTIONS_SQL = """
+WITH t AS (
+  SELECT DISTINCT transaction_id, account_id, transaction_date, transaction_type, CAST(amount AS DECIMAL(18, 2)) AS amount
+  FROM bank_txns WHERE amount IS NOT NULL AND NOT isnan(amount)),
+h AS (
+  SELECT *, COUNT(*) OVER w AS history_count, SUM(amount) OVER w AS total
+  FROM t WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT transaction_id, account_id, transaction_date, amount, history_count,
+       CAST(total AS DOUBLE) / history_count AS history_mean
+FROM h WHERE history_count >= 5 AND amount * history_count > 5 * total
+"""

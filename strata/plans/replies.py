@@ -22,11 +22,12 @@ from strata.operators.semistructured import (
     validate_fields,
     validate_record,
 )
-from strata.plans import retail, sensors
+from strata.plans import retail, sensors, telecom
 from strata.sources.tables import read_table
 
 LAYERS_DEFAULT_MARK = dt.date(2023, 12, 31)
 TELECOM_CURRENT_MARK = dt.date(2024, 3, 15)
+TELECOM_AS_OF = dt.date(2024, 4, 2)
 RIDES_DEFAULT_CITY = "Velmora"
 
 
@@ -236,6 +237,13 @@ def sensor_reply_threshold_alert_counts(spark: SparkSession, tables_dir: str) ->
     return labelled.groupBy("field_id", "alert").agg(F.count(F.lit(1)).alias("readings"))
 
 
+def telecom_reply_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incremental run that the settings of every telecom reply lead to."""
+    return telecom.runs_of_replies(
+        read_table(spark, tables_dir, "call_records"), replies_telecom_params(spark, tables_dir), TELECOM_CURRENT_MARK, TELECOM_AS_OF
+    )
+
+
 def retail_revenue_with_reply_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per category with the fills and price filter of the latest retail-job reply."""
     replies_df = _replies(spark, tables_dir)

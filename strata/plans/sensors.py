@@ -19,13 +19,14 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import without_nan
 from strata.operators.clean import fill_constants
 from strata.operators.combine import enrich_left
 from strata.operators.incremental import MarkStore, filter_after_mark, write_observed_max
+from strata.operators.runs import successive_runs
 from strata.operators.transform import classify_rules, filter_positive
 from strata.sources.files import csv_series_scan, parquet_merge_scan, parquet_sink, partitioned_sink
 from strata.sources.tables import read_table
@@ -49,18 +50,22 @@ LOW_MOISTURE = 40.0
 STAGES = ("bronze", "silver", "gold")
 
 
-def read_reading_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Daily reading files aligned by column name; files without humidity give null."""
-    return csv_series_scan(spark, paths, READING_SCHEMA).select(*READING_COLUMNS)
+def read_reading_files(spark: SparkSession, paths: str | Sequence[str], with_file_day: bool = False) -> DataFrame:
+    """Daily reading files aligned by column name; files without humidity give null.
+    ``with_file_day`` adds the day in the name of each file."""
+    readings = csv_series_scan(spark, paths, READING_SCHEMA, lineage_column="file_name")
+    file_day = F.to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1)).alias("file_day")
+    return readings.select(*READING_COLUMNS, *([file_day] if with_file_day else []))
 
 
-def clean_readings(bronze: DataFrame) -> DataFrame:
-    """Zero-fill the measures (NaN is missing) and keep readings with a positive temperature."""
+def clean_readings(bronze: DataFrame, *also: str) -> DataFrame:
+    """Zero-fill the measures (NaN is missing) and keep readings with a positive temperature.
+    ``also`` names further columns to keep."""
     df = fill_constants(
         without_nan(bronze, ["temperature", "moisture", "humidity"]),
         {"temperature": 0.0, "moisture": 0.0, "humidity": 0.0},
     )
-    return filter_positive(df, "temperature").select(*READING_COLUMNS)
+    return filter_positive(df, "temperature").select(*READING_COLUMNS, *also)
 
 
 def label_alerts(readings: DataFrame, high_temp: float = HIGH_TEMP, low_moisture: float = LOW_MOISTURE) -> DataFrame:
@@ -103,6 +108,74 @@ def region_alerts(alert_rows: DataFrame) -> DataFrame:
     )
 
 
+def alert_incidents(readings: DataFrame, high_temp: float = HIGH_TEMP, low_moisture: float = LOW_MOISTURE) -> DataFrame:
+    """Successive alert moments of each sensor as one incident.
+
+    A moment is a distinct time of a sensor; it is an alert if any clean reading at it is one.
+    Any other moment of the sensor ends an incident, a gap in time does not. ``high_temp`` tells
+    whether any of its readings was 'High Temp'.
+    """
+    alert = F.col("alert")
+    moments = label_alerts(clean_readings(readings), high_temp, low_moisture).groupBy("sensor_id", "reading_ts").agg(
+        F.max(alert != "Normal").alias("in_alert"), F.max(alert == "High Temp").alias("high_temp")
+    )
+    runs = successive_runs(moments, ["sensor_id"], "reading_ts", "in_alert", F.to_date("reading_ts"), ["high_temp"])
+    return runs.where("in_alert").select("sensor_id", "started_at", "ended_at", F.col("rows").alias("moments"), "high_temp")
+
+
+def replay_daily_runs(
+    readings: DataFrame, fields: DataFrame, start: dt.date = INITIAL_MARK,
+    high_temp: float = HIGH_TEMP, low_moisture: float = LOW_MOISTURE,
+) -> DataFrame:
+    """What a run of the layered job after each ``file_day`` lands, cleans, flags and stores.
+
+    Each run takes all readings delivered so far whose day is after the mark, and moves the mark
+    to the latest day among its clean readings. So the mark after a file day is the latest clean
+    reading day delivered until then. A reading that cleaning drops moves no mark: it is landed
+    again by every run until the mark has reached its day. All this is worked out on totals per
+    file day and reading day; the readings are only counted.
+    """
+    days = ["file_day", "reading_day"]
+    reading_day = F.to_date("reading_ts").alias("reading_day")
+    landed = readings.groupBy("file_day", reading_day).agg(F.count(F.lit(1)).alias("bronze_rows"))
+    enriched = enrich_left(clean_readings(readings, "file_day"), _site_counts(fields), "field_id")
+    sites = F.coalesce("_sites", F.lit(1))
+    flagged = F.when(F.col("alert") != "Normal", sites).otherwise(0)
+    cleaned = label_alerts(enriched, high_temp, low_moisture).groupBy("file_day", reading_day).agg(
+        F.count(F.lit(1)).alias("clean_rows"), F.sum(sites).alias("alert_rows"), F.sum(flagged).alias("alert_events")
+    )
+    totals = landed.join(cleaned, days, "left").fillna(0)
+
+    in_order = Window.orderBy("file_day")
+    latest = totals.groupBy("file_day").agg(F.max(F.when(F.col("clean_rows") > 0, F.col("reading_day"))).alias("latest"))
+    marks = latest.select("file_day", F.greatest(F.lit(start), F.max("latest").over(in_order)).alias("mark_after"))
+    marks = marks.withColumn("mark_before", F.lag("mark_after", 1, start).over(in_order))
+
+    taken = totals.join(marks, "file_day").where(F.col("reading_day") > F.col("mark_before"))
+    own = taken.groupBy("file_day").agg(*[F.sum(c).alias(c) for c in ("clean_rows", "alert_rows", "alert_events")])
+    # Rows join the slices on their file day and leave them after the first run whose mark reaches
+    # their day, so running sums of what joins and leaves give the size of every slice.
+    stops = marks.select(F.col("mark_after").alias("day"), F.col("file_day").alias("run_day"))
+    asked = taken.select(F.col("reading_day").alias("day"), F.lit(None).cast("date").alias("run_day")).distinct()
+    from_latest = Window.orderBy(F.desc("day"))
+    last_runs = stops.union(asked).withColumn("last_run", F.min("run_day").over(from_latest)).where("run_day is null")
+    left = taken.join(last_runs.select(F.col("day").alias("reading_day"), "last_run"), "reading_day")
+    moves = taken.select("file_day", F.col("bronze_rows").alias("joins"), F.lit(0).alias("leaves")).union(
+        left.where("last_run is not null").select("last_run", F.lit(0), "bronze_rows")
+    )
+    moves = moves.groupBy("file_day").agg(F.sum("joins").alias("joins"), F.sum("leaves").alias("leaves"))
+    runs = marks.join(moves, "file_day", "left").join(own, "file_day", "left").fillna(0)
+    size = F.sum(F.col("joins") - F.col("leaves")).over(in_order) + F.col("leaves")
+    return runs.select(
+        "file_day", size.alias("bronze_rows"), "clean_rows", "alert_rows", "alert_events", "mark_after"
+    ).orderBy("file_day")
+
+
+def _site_counts(fields: DataFrame) -> DataFrame:
+    """How many alert rows one reading of a field becomes: one for each time its site is listed."""
+    return fields.groupBy("field_id").agg(F.count(F.lit(1)).alias("_sites"))
+
+
 def field_summary_from_stream(
     spark: SparkSession, bronze_folders: Sequence[str], fields: DataFrame, work_dir: str,
     high_temp: float = HIGH_TEMP, low_moisture: float = LOW_MOISTURE,
@@ -294,6 +367,11 @@ def sensor_silver_field_lookup_f00010(spark: SparkSession, tables_dir: str) -> D
     return read_silver(spark, run.paths["silver"], SPARSE_LOOKUP_FIELD) if run.wrote else spark.createDataFrame([], READING_SCHEMA)
 
 
+def sensor_alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents of every sensor over all readings."""
+    return alert_incidents(_readings(spark, tables_dir))
+
+
 def sensor_daily_field_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily readings and mean measures per field over all clean readings."""
     clean = clean_readings(_readings(spark, tables_dir))
@@ -392,3 +470,16 @@ WHERE field_id IS NOT NULL AND field_id NOT IN (SELECT field_id FROM field_sites
 GROUP BY field_id
 """
 SILVER_SPARSE_FIELD_LOOKUP_SQL = _clean_sql("2023-12-31") + "SELECT * FROM s WHERE field_id = 'F00010'"
+
+ALERT_INCIDENTS_SQL = _alerts_sql("1970-01-01").replace("LEFT JOIN field_sites f ON", "LEFT JOIN (SELECT '' AS field_id, '' AS farm_name, '' AS region) f ON") + """,
+m AS (
+  SELECT sensor_id, reading_ts, bool_or(alert <> 'Normal') AS in_alert, bool_or(alert = 'High Temp') AS high_temp
+  FROM a GROUP BY 1, 2),
+g AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY sensor_id ORDER BY reading_ts)
+            - ROW_NUMBER() OVER (PARTITION BY sensor_id, in_alert ORDER BY reading_ts) AS k
+  FROM m)
+SELECT sensor_id, MIN(reading_ts) AS started_at, MAX(reading_ts) AS ended_at, COUNT(*) AS moments,
+       bool_or(high_temp) AS high_temp
+FROM g WHERE in_alert GROUP BY sensor_id, k
+"""

@@ -27,9 +27,10 @@ from strata.operators.incremental import (
     lookback_mark,
     write_observed_max,
 )
+from strata.operators.combine import maybe_broadcast, union_all
 from strata.operators.metrics import group_metrics
 from strata.operators.profile import profile_date_range
-from strata.plans.common import read_csv_report, write_csv_report
+from strata.plans.common import read_csv_report, write_csv_report, write_parquet_table
 from strata.sources.files import csv_sink, csv_tolerant_scan, require_some_loaded
 from strata.sources.tables import read_table
 from strata.sources.workspace import new_run_dir
@@ -175,28 +176,32 @@ def caller_summary_from_stream(spark: SparkSession, bronze_folders: Sequence[str
     return stored.select("caller", "total_duration", "call_count")
 
 
+def delivery_marks(dates: DataFrame, start: dt.date = EPOCH) -> DataFrame:
+    """The mark before and after the incremental run of each delivery day.
+
+    Each run slices the rows delivered so far that are dated after the current mark and moves the
+    mark to the slice's latest date. Rows delivered on earlier days can never be after the mark
+    again, so the mark after a day is the running maximum of the latest call date per day.
+    ``dates`` has ``file_date`` and ``call_date``.
+    """
+    per_day = dates.groupBy("file_date").agg(F.max("call_date").alias("day_max"))
+    in_order = Window.orderBy("file_date")
+    latest = F.greatest(F.lit(start), F.max("day_max").over(in_order))
+    marks = per_day.select("file_date", latest.alias("mark_after"))
+    return marks.withColumn("mark_before", F.lag("mark_after", 1, start).over(in_order))
+
+
 def replay_daily_deliveries(calls: DataFrame, start: dt.date = EPOCH) -> DataFrame:
     """Replay the incremental job once per delivery day, in day order, in one pass.
 
-    Each run slices the rows delivered so far that are dated after the current mark and
-    moves the mark to the slice's latest date. Rows delivered on earlier days can never
-    be after the mark again, so the mark after day d is the running maximum of the
-    latest call date delivered per day, and each day's slice is its own rows dated
-    after the previous mark. The calls are first added up per delivery day and call date;
-    everything after that works on this small table.
+    Each day's slice is its own rows dated after the previous mark (see ``delivery_marks``). The
+    calls are first added up per delivery day and call date; everything after that works on this
+    small table.
     """
     dates = calls.groupBy("file_date", "call_date").agg(
         F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("duration")
     )
-    per_day = dates.groupBy("file_date").agg(F.max("call_date").alias("day_max"))
-    running = Window.orderBy("file_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marks = per_day.select(
-        "file_date",
-        F.greatest(F.lit(start), F.coalesce(F.max("day_max").over(running), F.lit(start))).alias("mark_after"),
-    ).withColumn(
-        "mark_before", F.coalesce(F.lag("mark_after").over(Window.orderBy("file_date")), F.lit(start))
-    )
-    joined = dates.join(marks, "file_date")
+    joined = dates.join(delivery_marks(dates, start), "file_date")
     in_slice = F.col("call_date") > F.col("mark_before")
     late = F.col("call_date") <= F.col("mark_before")
     return joined.groupBy("file_date").agg(
@@ -207,6 +212,85 @@ def replay_daily_deliveries(calls: DataFrame, start: dt.date = EPOCH) -> DataFra
     ).orderBy("file_date")
 
 
+def missed_calls(calls: DataFrame, start: dt.date = EPOCH) -> DataFrame:
+    """The calls that no daily run processes: dated on or before the mark that holds when their
+    file is delivered. Calls without a date or on or before ``start`` are never due."""
+    marks = delivery_marks(calls.select("file_date", "call_date"), start).select("file_date", "mark_before")
+    due = filter_after_mark(calls, "call_date", start)
+    # A few rows, one for each delivery day.
+    return due.join(maybe_broadcast(marks), "file_date").where("call_date <= mark_before").select(*calls.columns)
+
+
+def run_missed_calls_backfill(spark: SparkSession, calls: DataFrame, out_dir: str) -> DataFrame:
+    """Store the missed calls for a later run as ``<out_dir>/backfill`` and total them per caller."""
+    stored = write_parquet_table(spark, missed_calls(calls), f"{out_dir}/backfill")
+    return stored.groupBy("caller").agg(
+        F.count(F.lit(1)).alias("missed_calls"), F.coalesce(F.sum("duration"), F.lit(0)).alias("missed_duration"),
+        F.min("call_date").alias("first_missed"), F.max("call_date").alias("last_missed"),
+    )
+
+
+def slices_after_marks(calls: DataFrame, marks: DataFrame) -> DataFrame:
+    """Size, distinct callers, duration and latest date of the calls after each ``start_mark``.
+
+    All marks are answered from one summary of the calls by date. A caller belongs to a slice
+    exactly if their last call does, so callers are counted once, on that date.
+    """
+    by_caller = calls.where("call_date is not null").groupBy("caller", "call_date").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("duration").alias("duration")
+    )
+    last_calls = by_caller.groupBy("caller").agg(F.max("call_date").alias("call_date")).where("caller is not null")
+    per_day = by_caller.select("call_date", "calls", "duration", F.lit(0).alias("callers")).union(
+        last_calls.select("call_date", F.lit(0), F.lit(0), F.lit(1))
+    )
+    sums = ("calls", "callers", "duration")
+    days = per_day.groupBy("call_date").agg(*[F.sum(c).alias(c) for c in sums])
+    asked = marks.select("start_mark").distinct()
+    both = days.withColumn("start_mark", F.lit(None).cast("date")).unionByName(
+        asked.withColumn("call_date", F.col("start_mark")), allowMissingColumns=True
+    )
+    # From the latest day on; a mark comes before the calls of its own day, which it excludes.
+    later = Window.orderBy(F.desc("call_date"), F.desc_nulls_last("start_mark")).rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.max(F.when(F.col("start_mark").isNull(), F.col("call_date"))).over(later)
+    totals = both.select("start_mark", *[F.coalesce(F.sum(c).over(later), F.lit(0)).alias(c) for c in sums], latest.alias("latest"))
+    return totals.where("start_mark is not null")
+
+
+def runs_of_replies(calls: DataFrame, params: DataFrame, current_mark: dt.date, as_of: dt.date) -> DataFrame:
+    """The incremental run that each reply's settings lead to, every one from ``current_mark``.
+
+    ``params`` has ``reply_id, processing_strategy, lookback_days``. A full reload starts at the
+    epoch; otherwise days to look back count from ``as_of``.
+    """
+    lookback = F.when(F.col("lookback_days") > 0, F.date_sub(F.lit(as_of), F.col("lookback_days")))
+    start = F.when(F.col("processing_strategy") == "full_reload", F.lit(EPOCH)).otherwise(F.coalesce(lookback, F.lit(current_mark)))
+    started = params.select("reply_id", start.alias("start_mark"))
+    return started.join(slices_after_marks(calls, started), "start_mark").select(
+        "reply_id", "start_mark", F.col("calls").alias("slice_rows"), "callers",
+        F.col("duration").alias("total_duration"), F.coalesce("latest", F.lit(current_mark)).alias("new_mark"),
+    )
+
+
+def number_activity(calls: DataFrame) -> DataFrame:
+    """Calls and seconds per phone number, as caller and as callee. Both sides are added up on
+    their own before they meet, so a busy number is never gathered."""
+    sides = []
+    for number, own, other in (("caller", "made", "received"), ("callee", "received", "made")):
+        side = calls.where(F.col(number).isNotNull()).groupBy(F.col(number).alias("phone_number")).agg(
+            F.count(F.lit(1)).alias(f"calls_{own}"), F.coalesce(F.sum("duration"), F.lit(0)).alias(f"seconds_{own}")
+        )
+        sides.append(side.withColumns({f"calls_{other}": F.lit(0).cast("long"), f"seconds_{other}": F.lit(0).cast("long")}))
+    names = ["calls_made", "seconds_made", "calls_received", "seconds_received"]
+    return union_all(sides).groupBy("phone_number").agg(*[F.sum(n).alias(n) for n in names])
+
+
+def tower_traffic(calls: DataFrame) -> DataFrame:
+    """Calls and seconds per tower and day; a missing tower and a missing day are rows of their own."""
+    return calls.groupBy("tower", "call_date").agg(
+        F.count(F.lit(1)).alias("calls"), F.coalesce(F.sum("duration"), F.lit(0)).alias("seconds")
+    )
+
+
 def daily_call_volume(calls: DataFrame) -> DataFrame:
     """Calls, total and mean duration per call day over all delivered records."""
     return calls.filter(F.col("call_date").isNotNull()).groupBy("call_date").agg(
@@ -307,6 +391,11 @@ def telecom_pending_slice_profile(spark: SparkSession, tables_dir: str) -> DataF
     return pending_slice_profile(_calls(spark, tables_dir), TEST_MARK)
 
 
+def telecom_missed_calls_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missed calls per caller, after storing them for a backfill."""
+    return run_missed_calls_backfill(spark, _calls(spark, tables_dir), new_run_dir(spark, "telecom-backfill"))
+
+
 def telecom_daily_call_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls and minutes per call day."""
     return daily_call_volume(_calls(spark, tables_dir))
@@ -365,6 +454,13 @@ SELECT COUNT(*) AS pending_rows, 7 AS column_count, MIN(call_date) AS earliest,
 FROM call_records WHERE call_date > DATE '2024-03-15'
 """
 
+MISSED_CALLS_SQL = DAILY_FILE_REPLAY_SQL.split("SELECT r.file_date,")[0] + """
+SELECT caller, COUNT(*) AS missed_calls, CAST(COALESCE(SUM(duration), 0) AS BIGINT) AS missed_duration,
+       MIN(call_date) AS first_missed, MAX(call_date) AS last_missed
+FROM call_records c JOIN runs r USING (file_date)
+WHERE call_date > DATE '1970-01-01' AND call_date <= mark_before GROUP BY caller
+"""
+
 DAILY_CALL_VOLUME_SQL = """
 SELECT call_date, COUNT(*) AS calls, CAST(COALESCE(SUM(duration), 0) AS BIGINT) AS total_duration,
        AVG(duration) AS avg_duration
