@@ -244,6 +244,50 @@ def telecom_reply_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def alerts_per_thresholds(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Alert counts per field under every distinct pair of ``thresholds``, first rule first.
+
+    The readings are summarised once: per field, how many lie between which thresholds. Every pair
+    is then counted from these few cells, so no reading meets a pair. ``replies`` tells how many
+    rows gave the pair; without any, the default thresholds are used with 0.
+    """
+    pairs = thresholds.groupBy(F.col("high_temp_threshold").alias("high"), F.col("low_moisture_threshold").alias("low")).agg(
+        F.count(F.lit(1)).alias("replies")
+    )
+    default = F.array(F.struct(F.lit(sensors.HIGH_TEMP).alias("high"), F.lit(sensors.LOW_MOISTURE).alias("low"), F.lit(0).cast("long").alias("replies")))
+    asked = pairs.agg(F.sort_array(F.collect_list(F.struct("high", "low", "replies"))).alias("pairs"))
+    asked = asked.select(F.when(F.size("pairs") > 0, F.col("pairs")).otherwise(default).alias("pairs"))
+    highs, lows = (
+        asked.select(F.array_sort(F.array_distinct(F.col("pairs").getField(c)))).scalar().alias(f"{c}s") for c in ("high", "low")
+    )
+
+    # Cell of a reading: how many thresholds lie below its temperature, and how many its moisture reaches.
+    measured = sensors.clean_readings(readings).groupBy("field_id", "temperature", "moisture").agg(F.count(F.lit(1)).alias("n"))
+    below = F.size(F.filter("highs", lambda high: high < F.col("temperature"))).alias("below")
+    reached = F.size(F.filter("lows", lambda low: low <= F.col("moisture"))).alias("reached")
+    cells = measured.select("*", highs, lows).groupBy("field_id", below, reached).agg(F.sum("n").alias("n"))
+    fields = cells.groupBy("field_id").agg(F.sum("n").alias("readings"), F.collect_list(F.struct("below", "reached", "n")).alias("cells"))
+
+    places = [F.array_position(f"{c}s", F.col(f"pair.{c}")).alias(f"{c}_place") for c in ("high", "low")]
+    counted = fields.select("*", highs, lows, F.explode(asked.select("pairs").scalar()).alias("pair")).select("*", *places)
+
+    def total(condition) -> Column:
+        kept = F.filter("cells", condition)
+        return F.aggregate(kept, F.lit(0).cast("long"), lambda so_far, cell: so_far + cell.getField("n"))
+
+    hot = total(lambda cell: cell.below >= F.col("high_place"))
+    dry = total(lambda cell: (cell.below < F.col("high_place")) & (cell.reached < F.col("low_place")))
+    return counted.select(
+        F.col("pair.high").alias("high_temp_threshold"), F.col("pair.low").alias("low_moisture_threshold"), "field_id",
+        F.col("pair.replies").alias("replies"), "readings", hot.alias("high_temp"), dry.alias("low_moisture"),
+    )
+
+
+def sensor_alerts_from_reply_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert counts per field under the thresholds of all sensor-job replies."""
+    return alerts_per_thresholds(read_table(spark, tables_dir, "sensor_readings"), replies_sensor_thresholds(spark, tables_dir))
+
+
 def retail_revenue_with_reply_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per category with the fills and price filter of the latest retail-job reply."""
     replies_df = _replies(spark, tables_dir)

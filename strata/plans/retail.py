@@ -9,7 +9,7 @@ table of every removed row with its reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import is_missing, normalized_label, without_nan
@@ -96,6 +96,20 @@ def rejected_orders(orders: DataFrame) -> DataFrame:
     return dup.unionByName(bad)
 
 
+def customer_cohorts(clean: DataFrame) -> DataFrame:
+    """Customers, orders and revenue per month of first order and month of order.
+
+    Orders are first added up per customer and month; the first month is found among those few
+    rows, so a customer with very many orders is never gathered.
+    """
+    month = F.trunc("order_date", "month").alias("order_month")
+    months = clean.groupBy("customer_id", month).agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"))
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    return months.withColumn("cohort_month", first).groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+
+
 def run_retail_reports(spark: SparkSession, orders: DataFrame, out_dir: str, **params) -> dict[str, DataFrame]:
     """Write revenue, daily sales and the quarantine table under ``out_dir`` as CSV."""
     clean = clean_orders(orders, **params)
@@ -145,6 +159,11 @@ def retail_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_customers(clean_orders(_orders(spark, tables_dir)))
 
 
+def retail_customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers come back, and what they spend, month by month."""
+    return customer_cohorts(clean_orders(_orders(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests
 
 # Orders with NaN as missing, exact repeats dropped, filled and price-filtered.
@@ -211,3 +230,16 @@ REVENUE_WITH_CUSTOM_FILLS_SQL = """
 SELECT category, sum(coalesce(price, 9.99) * coalesce(quantity, 2)) AS total
 FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY category
 """
+
+CUSTOMER_COHORTS_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, product, category, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
+         CASE WHEN isnan(quantity) THEN NULL ELSE quantity END AS quantity, order_date
+  FROM shop_orders),
+k AS (
+  SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month, price * COALESCE(quantity, 1) AS total,
+         CAST(date_trunc('month', MIN(order_date) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month
+  FROM d WHERE price > 0)
+SELECT cohort_month, order_month, COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS orders, SUM(total) AS revenue
+FROM k GROUP BY 1, 2
+"""

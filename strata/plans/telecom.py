@@ -176,6 +176,30 @@ def caller_summary_from_stream(spark: SparkSession, bronze_folders: Sequence[str
     return stored.select("caller", "total_duration", "call_count")
 
 
+MONTHLY_USAGE_SCHEMA = "caller bigint, month date, calls bigint, seconds bigint, active_days bigint"
+
+
+def monthly_usage_from_stream(spark: SparkSession, bronze_folders: Sequence[str], work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the monthly usage per caller up to date with every call landed since the last call.
+
+    The store keeps sums per caller and day, so days are counted once however many files bring
+    their calls. A late call counts in its own month; calls without a date have a null month.
+    """
+    summary = AdditiveSummary(
+        spark, f"{work_dir}/monthly_usage", ["caller", "call_date"],
+        {"calls": F.lit(1).cast("bigint"), "seconds": F.coalesce(F.col("duration"), F.lit(0)).cast("bigint")}, ring=4,
+    )
+    maintain_summary(
+        summary, bronze_folders, LANDED_CALL_SCHEMA, f"{work_dir}/checkpoints/monthly_usage", max_files_per_trigger=max_files_per_trigger
+    )
+    stored = summary.read()
+    if stored is None:
+        return spark.createDataFrame([], MONTHLY_USAGE_SCHEMA)
+    return stored.groupBy("caller", F.trunc("call_date", "month").alias("month")).agg(
+        F.sum("calls").alias("calls"), F.sum("seconds").alias("seconds"), F.count("call_date").alias("active_days")
+    )
+
+
 def delivery_marks(dates: DataFrame, start: dt.date = EPOCH) -> DataFrame:
     """The mark before and after the incremental run of each delivery day.
 

@@ -58,3 +58,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
             return False
     fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in the folder ``path``, sorted; none where it is missing."""
+    if not path_exists(spark, path):
+        return []
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return sorted(s.getPath().getName() for s in folder.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(folder))
