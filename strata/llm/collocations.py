@@ -39,6 +39,9 @@ SLICE_BYTES = 12 << 20
 SPLITTER_SHARE = 0.02
 SPLITTER_STEP = 500
 
+# Parts in which the phrases of a language are ranked before the best of all are.
+RANKED_PARTS = 64
+
 SPACES = b" \t"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 STREAM = "lang string, slice int, words string, grams binary, size int"
@@ -278,7 +281,11 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, absorbed_sha
         .select("lang", F.concat_ws(" ", "first", "second").alias("phrase"), "a", "l", "r", _score("a", "l", "r").alias("score"))
     )
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = free.unionByName(triples).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # What can't be among the first of a part of its language can't be among the first of all.
+    part = F.pmod(F.hash("phrase"), F.lit(RANKED_PARTS))
+    in_part = Window.partitionBy("lang", part).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    first = free.unionByName(triples).withColumn("rank", F.row_number().over(in_part)).where(F.col("rank") <= top)
+    ranked = first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     words = counts.where("first is null").select("lang", F.col("n"))
     return ranked.join(words, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 

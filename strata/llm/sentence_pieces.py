@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,8 +27,22 @@ from strata.llm.word_tokens import CACHED_WORDS, PieceCache, text_groups
 METASPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-# A run of spaces and what follows up to the next space.
-_PIECE = re.compile(r" *[^ ]+| +")
+
+
+def _piece_pattern(proto) -> re.Pattern:
+    """The pieces of a text that no token reaches across.
+
+    Tokens never go on after a space. Where no piece of the model joins some sign to a letter or
+    digit before it, or has a line end inside, texts can be cut there as well, so that a word is
+    the same piece whatever follows it.
+    """
+    joined = {pair for p in proto.pieces if p.type != BYTE for pair in zip(p.piece, p.piece[1:])}
+    if any("\n" in pair for pair in joined):
+        return re.compile(r" *[^ ]+| +")
+    attached = {b for a, b in joined if a.isalnum()}
+    signs = re.escape("".join(c for c in string.punctuation if c not in attached)) or "\n"
+    word = rf" *[^ \n{signs}]+(?=[ \n]|$)| *[^ \n{signs}]*[^\W_](?=[{signs}])"
+    return re.compile(rf"{word}| *[^ \n]+| +|\n")
 
 
 def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -83,7 +98,7 @@ def build_tokenizer(model: bytes):
 class PieceEncoder:
     """Encodes texts with both libraries' results compared on every new piece of text."""
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, cached_words: int = CACHED_WORDS) -> None:
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
         from tokenizers import normalizers
 
@@ -95,15 +110,23 @@ class PieceEncoder:
         if self.by_piece:
             self.tokenizer.normalizer = normalizers.Replace(" ", METASPACE)
         self.reference = SentencePieceProcessor(model_proto=model)
+        self.pieces = _piece_pattern(proto)
+        self.before = len(self.reference.encode("\n"))
         self.unlike: set[str] = set()
-        self.cache = PieceCache(self._encode_new)
+        self.cache = PieceCache(self._encode_new, cached_words)
 
     def _encode_new(self, pieces: list[str]) -> list[list[int]]:
-        """Ids of pieces that start with their space; the other library adds that space itself."""
+        """Ids of pieces, compared with those of the other library.
+
+        That one puts a space in front of what it encodes. So a piece goes there without its own
+        space, and one that has none goes there after a line end.
+        """
         found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         spaced = [i for i, p in enumerate(pieces) if p[0] == " " and p != " "]
+        inner = [i for i, p in enumerate(pieces) if p[0] != " "]
         expected = self.reference.encode([pieces[i][1:] for i in spaced], num_threads=1)
-        self.unlike.update(pieces[i] for i, ids in zip(spaced, expected) if ids != found[i])
+        expected += [ids[self.before :] for ids in self.reference.encode(["\n" + pieces[i] for i in inner], num_threads=1)]
+        self.unlike.update(pieces[i] for i, ids in zip(spaced + inner, expected) if ids != found[i])
         return found
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
@@ -112,16 +135,16 @@ class PieceEncoder:
             found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             expected = self.reference.encode(texts, num_threads=1)
             return [np.array(x, dtype=np.uint32) for x in found], [a == b for a, b in zip(found, expected)]
-        if len(self.unlike) > CACHED_WORDS:
-            self.unlike, self.cache = set(), PieceCache(self._encode_new)
-        pieces = [_PIECE.findall(" " + text) if text else [] for text in texts]
+        if len(self.unlike) > self.cache.limit:
+            self.unlike, self.cache = set(), PieceCache(self._encode_new, self.cache.limit)
+        pieces = [self.pieces.findall(" " + text) if text else [] for text in texts]
         return self.cache.ids(pieces), [not self.unlike or self.unlike.isdisjoint(p) for p in pieces]
 
 
 @lru_cache(maxsize=1)
-def piece_encoder(model: bytes) -> PieceEncoder:
+def piece_encoder(model: bytes, cached_words: int) -> PieceEncoder:
     """The encoder of a model, which the tasks of one Python worker share."""
-    return PieceEncoder(model)
+    return PieceEncoder(model, cached_words)
 
 
 def _piece_bytes(model: bytes) -> list[bytes]:
@@ -146,17 +169,18 @@ def decode(ids: np.ndarray, pieces: list[bytes]) -> str:
     return text[1:] if text[:1] == " " else text
 
 
-def encode_texts(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, threads: int = 2, cached_words: int = CACHED_WORDS) -> DataFrame:
     """``docs`` with ``ids``, ``n_pieces``, ``agrees`` and ``restored`` for each whole ``text``.
 
     ``agrees`` tells that both libraries give these ids, ``restored`` that decoding them
-    gives the text back. A null text is empty. Each task encodes with ``threads`` threads.
+    gives the text back. A null text is empty. Each task encodes with ``threads`` threads and
+    keeps the ids of ``cached_words`` pieces of text.
     """
 
     @F.arrow_udf("struct<ids: array<int>, n_pieces: long, agrees: boolean, restored: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        encoder, pieces = piece_encoder(model), _piece_bytes(model)
+        encoder, pieces = piece_encoder(model, cached_words), _piece_bytes(model)
         for batch in batches:
             lists, lengths, agrees, restored = [], [], [], []
             for texts in text_groups(batch):
@@ -182,10 +206,13 @@ def read_model(folder: str | None = None) -> bytes:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The ids of the documents that came in, with the checks of both directions."""
-    return encode_texts(docs.select("doc_id", "text"), read_model()).drop("text")
+    """The ids of the documents that came in, with the checks of both directions.
+
+    Executors that ran earlier stages have less memory left, so fewer pieces are kept.
+    """
+    return encode_texts(docs.select("doc_id", "text"), read_model(), cached_words=400_000).drop("text")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The piece ids of all documents, with the checks of both directions."""
-    return encode_documents(spark, read_table(spark, tables_dir, "documents"), tables_dir)
+    return encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), read_model()).drop("text")

@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-CACHED_WORDS = 400_000
+# Words that a task keeps, at about 250 bytes each.
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED = 40
 # Characters of text split into pieces at once, and pieces given to the tokenizer at once.
 CHARS_AT_ONCE = 500_000
@@ -44,8 +45,9 @@ class PieceCache:
     Short pieces stay known; a full store starts again with those of the texts at hand.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = CACHED_WORDS) -> None:
         self.encode = encode
+        self.limit = limit
         self.known: dict[str, bytes] = {}
 
     def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
@@ -57,7 +59,7 @@ class PieceCache:
         for i in range(0, len(new), PIECES_AT_ONCE):
             part = new[i : i + PIECES_AT_ONCE]
             found.update((p, np.array(x, dtype="<u4").tobytes()) for p, x in zip(part, self.encode(part)))
-        if len(known) + len(found) > CACHED_WORDS:
+        if len(known) + len(found) > self.limit:
             known = self.known = {p: known[p] for p in met if p in known}
         known.update(found)
         result = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4") for pieces in texts]
