@@ -58,7 +58,7 @@ class PieceCache:
         found: dict[str, bytes] = {}
         for i in range(0, len(new), PIECES_AT_ONCE):
             part = new[i : i + PIECES_AT_ONCE]
-            found.update((p, np.array(x, dtype="<u4").tobytes()) for p, x in zip(part, self.encode(part)))
+            found.update((p, struct.pack(f"<{len(x)}I", *x)) for p, x in zip(part, self.encode(part)))
         if len(known) + len(found) > self.limit:
             known = self.known = {p: known[p] for p in met if p in known}
         known.update(found)
