@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.storage import one_row_per_id, read_table, settle
+from strata.llm.storage import brought_back, one_row_per_id, read_table, set_aside, settle
 from strata.operators.combine import maybe_broadcast
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -181,8 +181,8 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
     words with the white space before them. ``n_chars`` is counted anew; a document that the
     mix does not take is gone.
     """
-    columns = docs.dtypes
-    docs = with_unnamed_rows(one_row_per_id(docs))
+    columns, counted = docs.columns, dict(docs.dtypes).get("n_chars")
+    docs = with_unnamed_rows(set_aside(one_row_per_id(docs), "doc_id", "text", "source", "n_chars"))
     spans, _ = taken_spans(docs, weights)
     pieces = spans.groupBy("doc_id", "unnamed_row", "round").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("pieces"), F.sum("n_words").alias("n")
@@ -194,7 +194,9 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
     joined = _with_taken(docs, pieces, "inner").withColumn("words", words)
     text = F.when(F.size("words") == F.col("n"), F.col("text")).otherwise(cut)
     mixed = joined.withColumn("text", text)
-    return mixed.select(*[F.char_length("text").cast(t).alias(c) if c == "n_chars" else F.col(c) for c, t in columns])
+    if counted:
+        mixed = mixed.withColumn("n_chars", F.char_length("text").cast(counted))
+    return brought_back(mixed, columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

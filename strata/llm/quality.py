@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.learning import Sample, fold, labelled_sample, platt_scale, prior_shift, sigmoid
-from strata.llm.storage import read_table
+from strata.llm.storage import brought_back, read_table, set_aside
 from strata.llm.texts import mix, utf8_values, word_hashes
 
 FEATURE_BITS = 18
@@ -152,4 +152,4 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the quality classifier does not reject."""
     model = learn(read_table(spark, tables_dir, "documents"), _labelled_part(spark, tables_dir))
-    return score(docs, model).where("predicted = 1").select(*docs.columns)
+    return brought_back(score(set_aside(docs, "text"), model).where("predicted = 1"), docs.columns)

@@ -37,3 +37,16 @@ def one_row_per_id(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     whole = F.struct(*docs.columns)
     first = docs.join(repeated, key, "left_semi").groupBy(key).agg(F.min_by(whole, F.coalesce("text", F.lit(""))).alias("row"))
     return docs.join(repeated, key, "left_anti").select(*docs.columns).unionByName(first.select("row.*"))
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` of ``docs`` and one with all others, so that names added to the table
+    clash with none of them. ``brought_back`` undoes it."""
+    others = [c for c in docs.columns if c not in used]
+    return docs.select(*[c for c in used if c in docs.columns], F.struct(F.lit(True).alias("_"), *others).alias("others"))
+
+
+def brought_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The table ``columns`` from what ``set_aside`` made, in their order."""
+    others = docs.schema["others"].dataType.names[1:]
+    return docs.select(*[F.col("others").getField(c).alias(c) if c in others else F.col(c) for c in columns])
