@@ -16,11 +16,10 @@ from strata.llm.storage import one_row_per_id, read_table, settle
 from strata.operators.combine import maybe_broadcast
 
 SHINGLE_WORDS = 5
-# Hashes whose top bits are all zero stay: with two bits, one in four.
-THRESHOLD_BITS = 2
+# Hashes are whole numbers below 2^32; those in the lowest quarter stay.
+THRESHOLD = 1 << 30
 ROWS_PER_BUCKET = 2000
 SEGMENTS = 256
-SIGN = -(2**63)
 
 
 def with_hashes(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -30,12 +29,20 @@ def with_hashes(docs: DataFrame, text: str, name: str) -> DataFrame:
     last = F.greatest(F.size("_words") - SHINGLE_WORDS, F.lit(0))
     shingle = lambda i: F.xxhash64(*[F.get(F.col("_words"), i + k) for k in range(SHINGLE_WORDS)])
     held = held.withColumn("_all", F.when(F.size("_words") > 0, F.transform(F.sequence(F.lit(0), last), shingle)).otherwise(F.array().cast("array<long>")))
-    low = F.filter("_all", lambda h: F.shiftrightunsigned(h, 64 - THRESHOLD_BITS) == 0)
-    # Hashes are ordered as unsigned numbers, hence the flipped sign bit.
-    smallest = F.array_min(F.transform("_all", lambda h: h.bitwiseXOR(F.lit(SIGN)))).bitwiseXOR(F.lit(SIGN))
-    kept = F.when(F.size(low) > 0, low).otherwise(F.array_compact(F.array(smallest)))
-    short = F.transform(kept, lambda h: h.bitwiseAND(F.lit(0xFFFFFFFF)))
-    return held.withColumn(name, F.sort_array(F.array_distinct(short))).drop("_words", "_all")
+    # The upper half of a hash still tells on which side of the threshold it lies.
+    short = F.transform("_all", lambda h: F.shiftrightunsigned(h, 32))
+    return held.withColumn("_all", short).withColumn(name, _kept("_all")).drop("_words", "_all")
+
+
+def _kept(hashes: str | Column) -> Column:
+    """The hashes below the threshold, sorted, or the smallest one where none is."""
+    low = F.filter(hashes, lambda h: h < THRESHOLD)
+    return F.when(F.size(low) > 0, F.sort_array(F.array_distinct(low))).otherwise(F.array_compact(F.array(F.array_min(hashes))))
+
+
+def merged(a: str, b: str) -> Column:
+    """The fingerprint of the shingles of both texts together."""
+    return _kept(F.array_union(a, b))
 
 
 def as_text(hashes: str | Column) -> Column:
@@ -85,13 +92,18 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     carried = F.coalesce(F.lag("last").over(Window.orderBy("stretch")), F.max("last").over(Window.partitionBy()))
     carried = ends.select("stretch", carried.alias("carried"))
     guests = firsts.withColumn("before", before).join(carried, "stretch").select(key, F.coalesce("before", "carried").alias("bucket"))
-    own = docs.withColumn("bucket", bucket).withColumn("guest", F.lit(False))
-    sent = docs.join(maybe_broadcast(settle(guests)), key).withColumn("guest", F.lit(True))
-    ahead = Window.partitionBy("bucket").orderBy("guest", key)
-    both = own.unionByName(sent.select(*own.columns))
-    found = both.withColumn("_next", F.lead(F.struct(*columns)).over(ahead)).where(~F.col("guest"))
-    is_set = F.col(key).isNotNull()
-    return found.select(*docs.columns, *[F.when(is_set, F.col("_next")[c]).alias(f"next_{c}") for c in columns])
+    # Rows travel as one column, so none of theirs clashes with the helpers. Rows without a key
+    # are spread over buckets of their own.
+    spread = F.when(F.col(key).isNull(), F.floor(F.rand(7) * -4096) - 1).otherwise(bucket)
+    own = docs.select(F.struct(*docs.columns).alias("row"), spread.alias("bucket"), F.lit(False).alias("guest"))
+    guests = maybe_broadcast(settle(guests.select(F.col(key).alias("key"), "bucket")))
+    sent = docs.select(F.struct(*docs.columns).alias("row")).join(guests, F.col(f"row.{key}") == F.col("key"))
+    both = own.unionByName(sent.select("row", "bucket", F.lit(True).alias("guest")))
+    ahead = Window.partitionBy("bucket").orderBy("guest", f"row.{key}")
+    following = F.lead(F.struct(*[F.col(f"row.{c}") for c in columns])).over(ahead)
+    found = both.withColumn("following", following).where(~F.col("guest"))
+    is_set = F.col(f"row.{key}").isNotNull()
+    return found.select("row.*", *[F.when(is_set, F.col("following")[c]).alias(f"next_{c}") for c in columns])
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

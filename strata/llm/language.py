@@ -10,7 +10,7 @@ unsure.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,6 @@ from strata.llm.texts import utf8_values
 BUCKET_BITS = 16
 PIECE_BYTES = 1 << 20
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _plain() -> np.ndarray:
@@ -58,6 +57,21 @@ def subwords(data: np.ndarray) -> np.ndarray:
     return np.concatenate(found).astype(np.int64) if found else np.zeros(0, dtype=np.int64)
 
 
+def pieces(data: np.ndarray, size: int = PIECE_BYTES) -> Iterator[np.ndarray]:
+    """A text in pieces of about ``size`` bytes that end where a word ends."""
+    start = 0
+    while start < len(data):
+        stop = start + size
+        while stop < len(data):
+            gaps = np.flatnonzero(_PLAIN[data[stop : stop + size]] == 0x20)
+            if len(gaps):
+                stop += int(gaps[0])
+                break
+            stop += size
+        yield data[start:stop]
+        start = stop
+
+
 @dataclass
 class LanguageModel:
     """Summed class scores per table row, ready to average over a text."""
@@ -71,8 +85,8 @@ class LanguageModel:
     def scores(self, data: np.ndarray) -> np.ndarray:
         """Probability per language of one text."""
         total, count = np.zeros(len(self.languages)), 0
-        for i in range(0, max(1, len(data)), PIECE_BYTES):
-            rows = subwords(data[i : i + PIECE_BYTES])
+        for piece in pieces(data):
+            rows = subwords(piece)
             total += self.table[rows].sum(axis=0, dtype=np.float64)
             count += len(rows)
         return _softmax((total / max(1, count) + self.offset) / self.temperature)
@@ -141,7 +155,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for data in utf8_values(text):
             start = _PLAIN[data[:4096]]
             letters = bool(((start >= 97) & (start < 123)).any())
-            if not letters and not _LETTER.search(data.tobytes().decode("utf-8", "replace")):
+            if not letters and not any(map(str.isalpha, data.tobytes().decode("utf-8", "replace"))):
                 names.append(UNKNOWN), scores.append(0.0), sure.append(False)
                 continue
             chances = model.scores(data)

@@ -110,7 +110,8 @@ class WordIds(dict):
 
     Most of a tokenizer's time goes into normalising and splitting. Where the definition
     allows it, words of Latin letters are split here and only their parts, which repeat more
-    often than words do, go to the tokenizer's model. All other words take its usual way.
+    often than words do, go to the tokenizer's model. All other words take its usual way,
+    also those that hold the name of a special token, which has an id of its own.
     """
 
     def __init__(self, definition: str) -> None:
@@ -118,12 +119,12 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.pattern = splitting_pattern(json.loads(definition))
+        self.added = [token["content"] for token in json.loads(definition).get("added_tokens") or ()]
         self.parts = PartIds(self.tokenizer.model)
 
     def __missing__(self, word: str) -> bytes:
-        if self.pattern is None or not _LATIN.fullmatch(word):
+        if self.pattern is None or not _LATIN.fullmatch(word) or any(token in word for token in self.added):
             return _keep(self, word, self.tokenizer.encode(word, add_special_tokens=False).ids)
         ids = b"".join(map(self.parts.__getitem__, self.pattern.findall(word.lower())))
         return _keep(self, word, ids)

@@ -76,6 +76,53 @@ def test_fingerprint_likeness(docs):
     assert near[43, 44] == 1 and near[1, 2] > 0.8 and near[1, 20] < 0.1
 
 
+def test_fingerprints_merge_and_tell_containment(spark):
+    """Texts of all lengths, the shortest with no hash below the threshold."""
+    texts = [" ".join(words(n, n)) for n in (1, 3, 5, 6, 7, 8, 12, 40, 3000)] + ["", None]
+    held = fingerprints.with_hashes(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "h")
+    every = {r.text: r.h for r in held.collect()}
+    # A shingle's own fingerprint is its hash, so the smallest hashes of a whole text follow from those of its shingles.
+    parts = sorted({" ".join(run) for t in texts for run in shingles(t)})
+    alone = fingerprints.with_hashes(spark.createDataFrame([(p,) for p in parts], "text string"), "text", "h")
+    hashes = {r.text: r.h[0] for r in alone.collect()}
+
+    def expected(*several):
+        found = {hashes[" ".join(run)] for t in several for run in shingles(t)}
+        return sorted(h for h in found if h < fingerprints.THRESHOLD) or sorted(found)[:1]
+
+    assert every == {t: expected(t) for t in texts}
+    pairs = held.alias("a").crossJoin(held.alias("b")).select("a.text", "b.text", fingerprints.merged("a.h", "b.h"))
+    assert all(got == expected(a, b) for a, b, got in pairs.collect())
+    long = texts[8]
+    inside = spark.createDataFrame([(" ".join(long.split()[:1000]), long)], "a string, b string")
+    inside = fingerprints.with_hashes(fingerprints.with_hashes(inside, "a", "x"), "b", "y")
+    part, whole = inside.select(fingerprints.containment("x", "y"), fingerprints.containment("y", "x")).first()
+    assert part == 1 and abs(whole - 1 / 3) < 0.08
+
+
+def test_next_row_keeps_columns_named_like_helpers(spark):
+    rows = spark.createDataFrame([(1, "a", 5, 6), (2, "b", 7, 8), (None, "c", 9, 9), (None, "d", 9, 9)], "key long, row string, bucket long, guest long")
+    got = sorted(map(tuple, fingerprints.with_next(rows, "key", ["row", "bucket"]).collect()), key=lambda r: r[1])
+    assert got == [(1, "a", 5, 6, "b", 7), (2, "b", 7, 8, "a", 5), (None, "c", 9, 9, None, None), (None, "d", 9, 9, None, None)]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    model = language.LanguageModel(["en"], np.zeros((1 << language.BUCKET_BITS, 1), np.float32), np.zeros(1), 1.0, 0.0)
+    texts = [None, "", " \n", "12 ½ ² Ⅷ ٣ _-!", "x" * 3, "12 é", "7" * 9000 + " a", "漢"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    got = {r.n: r.lang_pred for r in language.predict(rows, model).collect()}
+    assert got == dict(enumerate(["und"] * 4 + ["en"] * 4))
+
+
+def test_long_texts_are_cut_between_words():
+    data = np.frombuffer("ab cde é fghijklmnop q rs, tu".encode(), dtype=np.uint8)
+    for size in range(1, 40):
+        cut = list(language.pieces(data, size))
+        assert np.concatenate(cut).tobytes() == data.tobytes()
+        whole = np.concatenate([language.subwords(piece) for piece in cut])
+        assert sorted(whole) == sorted(language.subwords(data))
+
+
 def test_next_row_goes_round(spark):
     rows = spark.createDataFrame([(i * i, str(i)) for i in range(700)] + [(None, "none")], "id long, text string")
     got = {r.id: r.next_text for r in fingerprints.with_next(rows, "id", ["text"]).collect()}
@@ -97,7 +144,6 @@ def test_word_ids_equal_those_of_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
     pick = random.Random(9)
     signs = "aZ'sdt019.,!-_ªº²¼ßÄéİŁǆɏ\u00ad\u00a0\u0085\x1c\x0b \n\t\r\u0301\u200bΣσж漢🙂"
     texts = ["", "It's DON'T we'LL x's's", "<|endoftext|> a<|startoftext|>b", "ΑΣ e\u0301 É", "x" * 5000 + " y"]
