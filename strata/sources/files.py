@@ -187,6 +187,9 @@ def csv_tolerant_scan(
     ('loaded' or 'skipped'). With ``track_min`` it also has the column's smallest value and
     ``has_unread``, true if a broken line gave no value for it. A file without any line loads 0
     rows. Columns that ``schema`` lacks are left out.
+
+    The files are judged in this call. ``audit`` is cached, to be released with ``unpersist``;
+    ``rows`` does not need it and never opens a skipped file.
     """
     st = _as_struct(schema)
     bad = "_corrupt_record"
@@ -224,9 +227,9 @@ def csv_tolerant_scan(
         F.when(good, F.col("lines")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.when(good, F.lit("loaded")).otherwise(F.lit("skipped")).alias("status"),
         *extra,
-    )
-    good_files = audit.filter(F.col("status") == "loaded").select("file_name")
-    rows = raw.join(good_files, "file_name", "left_semi").select(*data_cols, "file_name")
+    ).cache()
+    skipped = [r.file_name for r in audit.filter(F.col("status") == "skipped").select("file_name").collect()]
+    rows = raw.filter(~F.col("file_name").isin(skipped)).select(*data_cols, "file_name")
     return rows, audit
 
 

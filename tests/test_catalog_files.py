@@ -98,6 +98,20 @@ def test_tolerant_scan_takes_extra_columns_and_empty_files(spark, tmp_path):
     assert len(got) == 3 and [v[:2] for k, v in got.items() if k.startswith("3")] == [(0, "skipped")]
 
 
+def test_tolerant_scan_judges_files_once(spark, tmp_path):
+    """The rows come straight from the good files: no second parse of all files, no join."""
+    paths = [
+        write_csv(f"{tmp_path}/in/{name}.csv", ["a", "b"], rows)
+        for name, rows in (("1 x", [(1, 2), (1, 2), (None, None)]), ("2 x", [("?", 1), (5, 6)]), ("old/3", [(7, 8)]), ("new/3", [(9, "?")]))
+    ]
+    rows, audit = csv_tolerant_scan(spark, paths, "a bigint, b bigint")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert sorted(map(tuple, rows.select("a", "b").collect()), key=str) == [(1, 2), (1, 2), (None, None)]
+    # Files of one name are judged together.
+    assert sorted(r.rows_loaded for r in audit.collect()) == [0, 0, 0, 3]
+
+
 def test_reports_give_back_odd_text(spark, tmp_path):
     rows = [("two\nlines", 1), ("", 2), (None, 3), (' "quoted", ', 4), ("back\\slash", 5)]
     stored = write_csv_report(spark, spark.createDataFrame(rows, "label string, n int"), f"{tmp_path}/report")
