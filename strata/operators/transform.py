sensor_daily_runs: count the readings in one pass

Symptom: Replaying the daily runs parsed all reading files five times to work out totals of a few hundred rows.
Evidence: At 1.1 million readings the query read 8,810,118 rows, and its plans held 41 exchanges. Landed and clean readings were counted in separate passes, and each later step that used the totals computed them again.
Fix: Cleaning can now flag readings instead of dropping them, so one pass counts landed, clean and alert readings. The totals, a few rows for each file day, are checkpointed once in the shared folder and read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 278 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.55 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1283 -> 694 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 23.74 -> 9.30 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 444 -> 269 s, shuffle 0.32 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 1.55 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_positive(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows whose value is strictly above 0; nulls drop."""
-    return df.filter(F.col(column) > 0)
+def filter_positive(df: DataFrame, column: str, flag: str | None = None) -> DataFrame:
+    """Keep rows whose value is strictly above 0; nulls drop.
+
+    With ``flag`` all rows stay, and that boolean column tells which ones pass.
+    """
+    positive = F.col(column) > 0
+    return df.withColumn(flag, F.coalesce(positive, F.lit(False))) if flag else df.filter(positive)
 
 
 def derive_product(df: DataFrame, a: str, b: str, out: str) -> DataFrame:

@@ -30,7 +30,7 @@ from strata.operators.runs import successive_runs
 from strata.operators.transform import classify_rules, filter_positive
 from strata.sources.files import csv_series_scan, parquet_merge_scan, parquet_sink, partitioned_sink
 from strata.sources.tables import read_table
-from strata.sources.workspace import new_run_dir
+from strata.sources.workspace import new_run_dir, shared_root
 from strata.streaming.summaries import AdditiveSummary, maintain_summary
 
 JOB = "sensor_alerts"
@@ -58,14 +58,15 @@ def read_reading_files(spark: SparkSession, paths: str | Sequence[str], with_fil
     return readings.select(*READING_COLUMNS, *([file_day] if with_file_day else []))
 
 
-def clean_readings(bronze: DataFrame, *also: str) -> DataFrame:
+def clean_readings(bronze: DataFrame, *also: str, flag: str | None = None) -> DataFrame:
     """Zero-fill the measures (NaN is missing) and keep readings with a positive temperature.
-    ``also`` names further columns to keep."""
+    ``also`` names further columns to keep. With ``flag`` all readings stay, and that boolean
+    column tells the clean ones."""
     df = fill_constants(
         without_nan(bronze, ["temperature", "moisture", "humidity"]),
         {"temperature": 0.0, "moisture": 0.0, "humidity": 0.0},
     )
-    return filter_positive(df, "temperature").select(*READING_COLUMNS, *also)
+    return filter_positive(df, "temperature", flag).select(*READING_COLUMNS, *also, *([flag] if flag else []))
 
 
 def label_alerts(readings: DataFrame, high_temp: float = HIGH_TEMP, low_moisture: float = LOW_MOISTURE) -> DataFrame:
@@ -133,21 +134,23 @@ def replay_daily_runs(
     to the latest day among its clean readings. So the mark after a file day is the latest clean
     reading day delivered until then. A reading that cleaning drops moves no mark: it is landed
     again by every run until the mark has reached its day. All this is worked out on totals per
-    file day and reading day; the readings are only counted.
+    file day and reading day; the readings are only counted, in one pass that runs in this call.
     """
-    days = ["file_day", "reading_day"]
     reading_day = F.to_date("reading_ts").alias("reading_day")
-    landed = readings.groupBy("file_day", reading_day).agg(F.count(F.lit(1)).alias("bronze_rows"))
-    enriched = enrich_left(clean_readings(readings, "file_day"), _site_counts(fields), "field_id")
-    sites = F.coalesce("_sites", F.lit(1))
+    enriched = enrich_left(clean_readings(readings, "file_day", flag="clean"), _site_counts(fields), "field_id")
+    sites = F.when(F.col("clean"), F.coalesce("_sites", F.lit(1))).otherwise(0)
     flagged = F.when(F.col("alert") != "Normal", sites).otherwise(0)
-    cleaned = label_alerts(enriched, high_temp, low_moisture).groupBy("file_day", reading_day).agg(
-        F.count(F.lit(1)).alias("clean_rows"), F.sum(sites).alias("alert_rows"), F.sum(flagged).alias("alert_events")
+    totals = label_alerts(enriched, high_temp, low_moisture).groupBy("file_day", reading_day).agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.count_if("clean").alias("clean_rows"),
+        F.sum(sites).alias("alert_rows"), F.sum(flagged).alias("alert_events"),
     )
-    totals = landed.join(cleaned, days, "left").fillna(0)
+    shared_root(readings.sparkSession)
+    totals = totals.checkpoint()  # a few rows for each file day, which many steps below read
 
     in_order = Window.orderBy("file_day")
-    latest = totals.groupBy("file_day").agg(F.max(F.when(F.col("clean_rows") > 0, F.col("reading_day"))).alias("latest"))
+    # Readings of an unknown file day belong to no run and move no mark.
+    moving = F.col("file_day").isNotNull() & (F.col("clean_rows") > 0)
+    latest = totals.groupBy("file_day").agg(F.max(F.when(moving, F.col("reading_day"))).alias("latest"))
     marks = latest.select("file_day", F.greatest(F.lit(start), F.max("latest").over(in_order)).alias("mark_after"))
     marks = marks.withColumn("mark_before", F.lag("mark_after", 1, start).over(in_order))
 
